@@ -12,12 +12,13 @@ from pyspark.sql import functions as F
 
 from lakeplan import rules
 
-# White space as Python's str.isspace sees it: the Unicode White_Space set
-# plus the four ASCII information separators.  Plain ``\s`` misses NBSP and
-# Spark's ``trim`` only removes spaces, so every strip goes through this.
-WS = r"[\s\x1c-\x1f]"
-_STRIP = r"(?U)^" + WS + r"+|" + WS + r"+$"
-_RUNS = r"(?U)" + WS + r"+"
+# White space as Python's str.isspace sees it: tab to carriage return, the
+# four ASCII information separators, space, NEL, NBSP and the Unicode space
+# separators.  Plain ``\s`` misses NBSP and Spark's ``trim`` only removes
+# spaces, so every strip goes through this explicit class.
+WS = r"[\t-\r\x1c-\x20\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]"
+_STRIP = r"^" + WS + r"+|" + WS + r"+$"
+_RUNS = WS + r"+"
 # Line breaks that end a line in a model file.
 LINE_BREAK = r"\r\n|\r|\n"
 
@@ -82,9 +83,18 @@ def is_known_type(c, type_map: dict[str, str] = rules.TYPE_MAP) -> Column:
 
 def unquote(c) -> Column:
     """Strip, then remove one pair of wrapping single quotes."""
-    s = strip_ws(c)
-    quoted = s.startswith("'") & s.endswith("'") & (F.length(s) >= 2)
-    return F.when(quoted, s.substr(F.lit(2), F.length(s) - 2)).otherwise(s)
+    return F.regexp_replace(strip_ws(c), r"(?s)^'(.*)'$", "$1")
+
+
+# A bracket reference: the table before the first "[", the column up to the final "]".
+BRACKET_REFERENCE = r"(?s)^([^\[]*)\[(.*)\]$"
+# A dotted reference: split at the last dot.
+DOTTED_REFERENCE = r"(?s)^(.*)\.([^.]*)$"
+
+
+def unquote_stripped(s: Column) -> Column:
+    """Remove one pair of wrapping single quotes from an already stripped text."""
+    return F.regexp_replace(s, r"(?s)^'(.*)'$", "$1")
 
 
 def split_reference(c) -> Column:
@@ -98,25 +108,19 @@ def split_reference(c) -> Column:
     3. otherwise split at the last dot, even one inside quotes.
 
     Rules 1 and 3 strip both parts and remove one pair of wrapping quotes.
+    Each branch reads the reference once through a regular expression, so
+    the expression stays small even when the optimizer inlines it into
+    filters.
     """
     ref = strip_ws(c)
-    open_at = F.instr(ref, "[")
-    bracket = (open_at > 0) & ref.endswith("]")
-    b_table = F.regexp_replace(ref.substr(F.lit(1), open_at - 1), r"\.+$", "")
-    b_column = ref.substr(open_at + 1, F.length(ref) - open_at - 1)
-    after_dot = F.substring_index(ref, ".", -1)
-    d_table = ref.substr(F.lit(1), F.length(ref) - F.length(after_dot) - 1)
-    no_dot = F.instr(ref, ".") == 0
-    table = (
-        F.when(bracket, unquote(b_table))
-        .when(no_dot, ref)
-        .otherwise(unquote(d_table))
-    )
-    column = (
-        F.when(bracket, unquote(b_column))
-        .when(no_dot, F.lit(""))
-        .otherwise(unquote(after_dot))
-    )
+    bracket = ref.rlike(BRACKET_REFERENCE)
+    b_table = unquote_stripped(strip_ws(F.regexp_replace(F.regexp_extract(ref, BRACKET_REFERENCE, 1), r"\.+$", "")))
+    b_column = unquote_stripped(strip_ws(F.regexp_extract(ref, BRACKET_REFERENCE, 2)))
+    d_table = unquote_stripped(strip_ws(F.regexp_extract(ref, DOTTED_REFERENCE, 1)))
+    d_column = unquote_stripped(strip_ws(F.regexp_extract(ref, DOTTED_REFERENCE, 2)))
+    no_dot = ~ref.contains(".")
+    table = F.when(bracket, b_table).when(no_dot, ref).otherwise(d_table)
+    column = F.when(bracket, b_column).when(no_dot, F.lit("")).otherwise(d_column)
     return F.struct(table.alias("table"), column.alias("column"))
 
 
@@ -129,7 +133,7 @@ def clean_dax(c, markers=rules.DAX_CUT_MARKERS) -> Column:
     """
     alternation = "|".join(_escape(m) for m in markers)
     cut = F.regexp_replace(_col(c), r"(?s)(" + alternation + r").*$", "")
-    return F.regexp_replace(strip_ws(cut), r"(?U)^[=\s\x1c-\x1f]+", "")
+    return F.regexp_replace(strip_ws(cut), r"^(=|" + WS + r")+", "")
 
 
 def _escape(s: str) -> str:
