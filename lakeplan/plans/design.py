@@ -30,10 +30,29 @@ class Dictionaries:
         self.root = root
         self.raw = {k: read_table(spark, root, t) for k, t in SHEET_TABLES.items()}
         self.listing = read_table(spark, root, "model_listing")
+        self._frozen: dict[str, DataFrame] = {}
+
+    def freeze(self) -> None:
+        """Materialise the shared base of a multi-output run once.
+
+        The normalised sheets, canonical model, keys and attribute profile
+        are checkpointed to the shared checkpoint folder, so each written
+        stage reads them instead of recomputing consolidation.
+        """
+        for name in ("live", "tablas", "columnas", "medidas", "relaciones"):
+            self._frozen[name] = getattr(self, name)().checkpoint()
+        for name in ("entities", "attributes", "edges"):
+            self._frozen[name] = getattr(self, name)().checkpoint()
+        for name in ("pks", "profile"):
+            self._frozen[name] = getattr(self, name)().checkpoint()
+        self._frozen["fks"] = self.fks().checkpoint()
+
+    def _get(self, name: str, build) -> DataFrame:
+        return self._frozen[name] if name in self._frozen else build()
 
     # consolidation
     def live(self) -> DataFrame:
-        return dictionary.live_dictionaries(dictionary.workbooks(*self.raw.values()), self.listing)
+        return self._get('live', lambda: dictionary.live_dictionaries(dictionary.workbooks(*self.raw.values()), self.listing))
 
     def selected(self) -> DataFrame:
         return dictionary.selected_workbooks(self.live())
@@ -46,35 +65,35 @@ class Dictionaries:
 
     # normalisation
     def tablas(self) -> DataFrame:
-        return dictionary.normalize_tables(self.consolidated("tablas"))
+        return self._get('tablas', lambda: dictionary.normalize_tables(self.consolidated("tablas")))
 
     def columnas(self) -> DataFrame:
-        return dictionary.normalize_columns(self.consolidated("columnas"))
+        return self._get('columnas', lambda: dictionary.normalize_columns(self.consolidated("columnas")))
 
     def medidas(self) -> DataFrame:
-        return dictionary.normalize_measures(self.consolidated("medidas"))
+        return self._get('medidas', lambda: dictionary.normalize_measures(self.consolidated("medidas")))
 
     def relaciones(self) -> DataFrame:
-        return dictionary.normalize_relationships(self.consolidated("relaciones"))
+        return self._get('relaciones', lambda: dictionary.normalize_relationships(self.consolidated("relaciones")))
 
     # canonical model
     def entities(self) -> DataFrame:
-        return design.build_entities(self.tablas())
+        return self._get('entities', lambda: design.build_entities(self.tablas()))
 
     def attributes(self) -> DataFrame:
-        return design.build_attributes(self.columnas())
+        return self._get('attributes', lambda: design.build_attributes(self.columnas()))
 
     def edges(self) -> DataFrame:
-        return design.build_relationships(self.relaciones())
+        return self._get('edges', lambda: design.build_relationships(self.relaciones()))
 
     def pks(self) -> DataFrame:
-        return design.infer_primary_keys(self.attributes())
+        return self._get('pks', lambda: design.infer_primary_keys(self.attributes()))
 
     def fks(self) -> DataFrame:
-        return design.infer_foreign_keys(self.edges(), self.pks())
+        return self._get('fks', lambda: design.infer_foreign_keys(self.edges(), self.pks()))
 
     def profile(self) -> DataFrame:
-        return design.attribute_profile(self.attributes())
+        return self._get('profile', lambda: design.attribute_profile(self.attributes()))
 
 
 def live_dictionaries(spark: SparkSession, root: str) -> DataFrame:
@@ -193,3 +212,121 @@ def pooled_entity_report(spark: SparkSession, root: str) -> DataFrame:
     """Models and raw tables feeding each entity, and whether they agree on its kind."""
     d = Dictionaries(spark, root)
     return design.pooled_entity_report(d.entities(), d.attributes())
+
+
+STAGES = (
+    "consolidado",
+    "normalizado",
+    "entidades",
+    "atributos",
+    "relaciones_canon",
+    "claves_primarias",
+    "claves_foraneas",
+    "particionado",
+    "historizacion",
+    "bronze_objetos",
+    "bronze_columnas",
+)
+
+
+def design_outputs(d: Dictionaries) -> dict[str, DataFrame]:
+    """Every stage output of a design run, keyed by stage name (all carry area_id)."""
+    attributes = d.attributes()
+    pks = d.pks()
+    fks = d.fks()
+    profile = d.profile()
+    entities = d.entities()
+    return {
+        "consolidado": d.columnas().select("area_id", "pbix_source", *dictionary.SHEET_COLUMNS["columnas"]),
+        "normalizado": d.columnas(),
+        "entidades": entities,
+        "atributos": attributes,
+        "relaciones_canon": d.edges(),
+        "claves_primarias": pks,
+        "claves_foraneas": fks,
+        "particionado": design.recommend_partitioning(entities, profile),
+        "historizacion": design.recommend_history(entities, profile),
+        "bronze_objetos": design.bronze_objects(d.tablas()),
+        "bronze_columnas": design.bronze_columns(d.columnas()),
+    }
+
+
+def design_run(spark: SparkSession, root: str, run_id: str, out_root: str) -> DataFrame:
+    """Run consolidation through the Bronze specification as one versioned run.
+
+    Every stage is written under ``out_root/<stage>/run_id=<run_id>``
+    (rerunning a run id replaces that run only), together with the other
+    consolidated and normalised sheets, the orphan workbook report, flagged
+    key attributes and the Bronze fields as CSV.  Row counts are then read
+    back from what was written, and the package manifest, which lists the
+    stages of this run only, is written last.
+    """
+    from lakeplan.sources.datasets import read_version, write_csv, write_version
+
+    d = Dictionaries(spark, root)
+    d.freeze()
+    outputs = design_outputs(d)
+    for stage, df in outputs.items():
+        write_version(df, out_root, stage, run_id)
+    extra = {
+        "consolidado_tablas": d.tablas().select("area_id", "pbix_source", *dictionary.SHEET_COLUMNS["tablas"]),
+        "consolidado_medidas": d.medidas().select("area_id", "pbix_source", *dictionary.SHEET_COLUMNS["medidas"]),
+        "consolidado_relaciones": d.relaciones().select(
+            "area_id", "pbix_source", *dictionary.SHEET_COLUMNS["relaciones"]
+        ),
+        "normalizado_tablas": d.tablas(),
+        "normalizado_medidas": d.medidas(),
+        "normalizado_relaciones": d.relaciones(),
+        "glosario": _glossary_of(d.selected_models()),
+        "diccionarios_huerfanos": dictionary.orphan_workbooks(d.live()),
+        "atributos_modelo": design.flag_keys(d.attributes(), d.pks(), d.fks()),
+    }
+    for name, df in extra.items():
+        write_version(df, out_root, name, run_id)
+    write_csv(read_version(spark, out_root, "bronze_columnas", run_id), f"{out_root.rstrip('/')}/bronze_csv/run_id={run_id}")
+
+    areas = d.selected_models().select("area_id").distinct()
+    counts = None
+    for i, stage in enumerate(STAGES):
+        c = (
+            outputs[stage]
+            .groupBy("area_id")
+            .agg(F.count(F.lit(1)).alias("filas"))
+            .withColumn("etapa", F.lit(stage))
+            .withColumn("orden", F.lit(i))
+        )
+        counts = c if counts is None else counts.unionByName(c)
+    grid = areas.select("area_id", F.explode(F.array(*[F.struct(F.lit(i).alias("orden"), F.lit(s).alias("etapa")) for i, s in enumerate(STAGES)])).alias("s")).select("area_id", "s.orden", "s.etapa")
+    result = grid.join(counts, on=["area_id", "etapa", "orden"], how="left").select(
+        "area_id",
+        F.lit(run_id).alias("run_id"),
+        "etapa",
+        F.coalesce(F.col("filas"), F.lit(0)).cast("long").alias("filas"),
+    )
+    result = result.checkpoint()
+    manifest = result.groupBy("area_id", "run_id").agg(
+        F.count(F.lit(1)).alias("total_artefactos"),
+        F.sort_array(
+            F.collect_list(
+                F.struct(
+                    F.concat(F.col("etapa"), F.lit("/run_id="), F.col("run_id")).alias("archivo"),
+                    F.col("filas").alias("filas"),
+                )
+            )
+        ).alias("artefactos"),
+    )
+    manifest.write.mode("overwrite").json(f"{out_root.rstrip('/')}/manifest/run_id={run_id}")
+    return result
+
+
+def _glossary_of(models: DataFrame) -> DataFrame:
+    from lakeplan.operators.catalog import glossary_rows
+
+    return glossary_rows(models.distinct())
+
+
+def design_run_end_to_end(spark: SparkSession, root: str, run_id: str = "design_run", out_root: str | None = None) -> DataFrame:
+    """Row counts per area and stage of one complete, versioned design run."""
+    from lakeplan.session import work_dir
+
+    return design_run(spark, root, run_id, out_root or work_dir(spark, "design"))
