@@ -2,8 +2,8 @@
 
 Every walk is a loop of join + aggregate rounds; the number of rounds
 follows the graph's diameter or path length (logarithmically for
-components), never its size.  Each round's result is checkpointed to the
-shared checkpoint folder, which keeps lineage short and means a lost
+components), never its size.  Each round's result is written as a table in
+the shared work folder, which keeps lineage short and means a lost
 executor only recomputes the current round; the stop test then scans that
 materialised result.
 """
@@ -15,9 +15,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lakeplan.session import stage
+
 
 def _cut(df: DataFrame) -> DataFrame:
-    return df.checkpoint(eager=True)
+    return stage(df, "graph")
 
 
 def undirected(edges: DataFrame, group: Sequence[str], a: str = "a", b: str = "b") -> DataFrame:
@@ -27,7 +29,21 @@ def undirected(edges: DataFrame, group: Sequence[str], a: str = "a", b: str = "b
     return fwd.unionByName(back).filter(F.col("src") != F.col("dst")).distinct()
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, group: Sequence[str], max_rounds: int = 1000) -> DataFrame:
+def _propagate(labels: DataFrame, edges: DataFrame, group: list[str]) -> DataFrame:
+    """One round: take the smallest neighbour label, then jump to the label's label."""
+    offered = edges.join(labels.withColumnRenamed("node", "src"), on=[*group, "src"]).select(
+        *group, F.col("dst").alias("node"), "label"
+    )
+    spread = labels.unionByName(offered).groupBy(*group, "node").agg(F.min("label").alias("label"))
+    hop = spread.select(*group, F.col("node").alias("label"), F.col("label").alias("label2"))
+    return spread.join(hop, on=[*group, "label"], how="left").select(
+        *group, "node", F.least(F.col("label"), F.coalesce(F.col("label2"), F.col("label"))).alias("label")
+    )
+
+
+def connected_components(
+    nodes: DataFrame, edges: DataFrame, group: Sequence[str], rounds_per_step: int = 3, max_steps: int = 1000
+) -> DataFrame:
     """Label every node with the smallest node name reachable from it (within its group).
 
     ``nodes`` has ``group + [node]``; ``edges`` has ``group + [src, dst]`` in
@@ -35,24 +51,22 @@ def connected_components(nodes: DataFrame, edges: DataFrame, group: Sequence[str
     itself and its neighbours, then jumps to its label's label (pointer
     jumping), which shortens long chains geometrically.  Labels only ever
     decrease and always name a node of the same component, so the fixed
-    point is the component's smallest node.
+    point is the component's smallest node.  ``rounds_per_step`` rounds are
+    planned together and written once, then the loop stops when a step
+    changed nothing.
     """
     group = list(group)
     edges = _cut(edges)
     labels = _cut(nodes.select(*group, "node", F.col("node").alias("label")).distinct())
-    for _ in range(max_rounds):
-        offered = edges.join(labels.withColumnRenamed("node", "src"), on=[*group, "src"]).select(
-            *group, F.col("dst").alias("node"), "label"
-        )
-        spread = labels.unionByName(offered).groupBy(*group, "node").agg(F.min("label").alias("label"))
-        hop = spread.select(*group, F.col("node").alias("label"), F.col("label").alias("label2"))
-        jumped = spread.join(hop, on=[*group, "label"], how="left").select(
-            *group, "node", F.least(F.col("label"), F.coalesce(F.col("label2"), F.col("label"))).alias("label")
+    for _ in range(max_steps):
+        new = labels
+        for _ in range(rounds_per_step):
+            new = _propagate(new, edges, group)
+        compared = _cut(
+            new.join(labels.withColumnRenamed("label", "old"), on=[*group, "node"]).withColumn(
+                "changed", F.col("label") != F.col("old")
+            )
         )
-        compared = jumped.join(labels.withColumnRenamed("label", "old"), on=[*group, "node"]).withColumn(
-            "changed", F.col("label") != F.col("old")
-        )
-        compared = _cut(compared)
         labels = compared.select(*group, "node", "label")
         if compared.filter(F.col("changed")).isEmpty():
             break
@@ -70,32 +84,49 @@ def _expand(frontier: DataFrame, edges: DataFrame, reached: DataFrame, group: li
     )
 
 
-def _walk(start: DataFrame, edges: DataFrame, group: list[str], first_step: int, max_rounds: int) -> DataFrame:
+def _walk(start: DataFrame, edges: DataFrame, group: list[str], first_step: int, levels_per_step: int, max_steps: int) -> DataFrame:
+    """Breadth-first levels, ``levels_per_step`` of them planned together and written once."""
     reached = start
     frontier = start
-    for step in range(first_step, first_step + max_rounds):
-        nxt = _cut(_expand(frontier, edges, reached, group, step))
-        if nxt.isEmpty():
+    step = first_step
+    for _ in range(max_steps):
+        batch_reached = reached
+        levels = []
+        for _ in range(levels_per_step):
+            nxt = _expand(frontier, edges, batch_reached, group, step)
+            levels.append(nxt)
+            batch_reached = batch_reached.unionByName(nxt)
+            frontier = nxt
+            step += 1
+        new = levels[0]
+        for lv in levels[1:]:
+            new = new.unionByName(lv)
+        new = _cut(new)
+        if new.isEmpty():
+            break
+        reached = reached.unionByName(new)
+        frontier = new.filter(F.col("dist") == step - 1)
+        if frontier.isEmpty():
             break
-        reached = reached.unionByName(nxt)
-        frontier = nxt
     return reached
 
 
-def shortest_paths(seeds: DataFrame, edges: DataFrame, group: Sequence[str], max_rounds: int = 1000) -> DataFrame:
+def shortest_paths(
+    seeds: DataFrame, edges: DataFrame, group: Sequence[str], levels_per_step: int = 3, max_steps: int = 1000
+) -> DataFrame:
     """Fewest hops from every seed ``source`` to every node it reaches.
 
     ``seeds`` has ``group + [source, node]`` at distance 0; ``edges`` has
-    ``group + [src, dst]``.  Breadth-first: each round extends the newest
+    ``group + [src, dst]``.  Breadth-first: each level extends the newest
     frontier by one edge and keeps pairs not reached before.
     """
     group = list(group)
     edges = _cut(edges)
     start = _cut(seeds.select(*group, "source", "node").distinct().withColumn("dist", F.lit(0)))
-    return _walk(start, edges, group, 1, max_rounds)
+    return _walk(start, edges, group, 1, levels_per_step, max_steps)
 
 
-def reach_from_edges(edges: DataFrame, group: Sequence[str], max_rounds: int = 1000) -> DataFrame:
+def reach_from_edges(edges: DataFrame, group: Sequence[str], levels_per_step: int = 3, max_steps: int = 1000) -> DataFrame:
     """All (source, node, dist) joined by a directed path of length >= 1, with its shortest length.
 
     A node reaching itself through a cycle is listed with the cycle length.
@@ -105,4 +136,4 @@ def reach_from_edges(edges: DataFrame, group: Sequence[str], max_rounds: int = 1
     start = _cut(
         edges.select(*group, F.col("src").alias("source"), F.col("dst").alias("node")).distinct().withColumn("dist", F.lit(1))
     )
-    return _walk(start, edges, group, 2, max_rounds)
+    return _walk(start, edges, group, 2, levels_per_step, max_steps)

@@ -8,10 +8,12 @@ package manifest last.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeplan.operators import design, dictionary, quality
+from lakeplan.session import stage
 from lakeplan.sources.tables import read_table
 
 SHEET_TABLES = {
@@ -33,19 +35,20 @@ class Dictionaries:
         self._frozen: dict[str, DataFrame] = {}
 
     def freeze(self) -> None:
-        """Materialise the shared base of a multi-output run once.
+        """Keep the shared base of a multi-output run after its first use.
 
         The normalised sheets, canonical model, keys and attribute profile
-        are checkpointed to the shared checkpoint folder, so each written
-        stage reads them instead of recomputing consolidation.
+        are persisted (memory, spilling to disk), so each written stage
+        reuses them instead of recomputing consolidation.  Their lineage is
+        a few scans and shuffles deep, so a lost block is cheap to rebuild.
         """
-        for name in ("live", "tablas", "columnas", "medidas", "relaciones"):
-            self._frozen[name] = getattr(self, name)().checkpoint()
-        for name in ("entities", "attributes", "edges"):
-            self._frozen[name] = getattr(self, name)().checkpoint()
-        for name in ("pks", "profile"):
-            self._frozen[name] = getattr(self, name)().checkpoint()
-        self._frozen["fks"] = self.fks().checkpoint()
+        for name in ("live", "tablas", "columnas", "medidas", "relaciones", "entities", "attributes", "edges", "pks", "profile", "fks"):
+            self._frozen[name] = getattr(self, name)().persist(StorageLevel.MEMORY_AND_DISK)
+
+    def release(self) -> None:
+        for df in self._frozen.values():
+            df.unpersist()
+        self._frozen.clear()
 
     def _get(self, name: str, build) -> DataFrame:
         return self._frozen[name] if name in self._frozen else build()
@@ -266,8 +269,8 @@ def design_run(spark: SparkSession, root: str, run_id: str, out_root: str) -> Da
     d = Dictionaries(spark, root)
     d.freeze()
     outputs = design_outputs(d)
-    for stage, df in outputs.items():
-        write_version(df, out_root, stage, run_id)
+    for step, df in outputs.items():
+        write_version(df, out_root, step, run_id)
     extra = {
         "consolidado_tablas": d.tablas().select("area_id", "pbix_source", *dictionary.SHEET_COLUMNS["tablas"]),
         "consolidado_medidas": d.medidas().select("area_id", "pbix_source", *dictionary.SHEET_COLUMNS["medidas"]),
@@ -287,12 +290,12 @@ def design_run(spark: SparkSession, root: str, run_id: str, out_root: str) -> Da
 
     areas = d.selected_models().select("area_id").distinct()
     counts = None
-    for i, stage in enumerate(STAGES):
+    for i, step in enumerate(STAGES):
         c = (
-            outputs[stage]
+            outputs[step]
             .groupBy("area_id")
             .agg(F.count(F.lit(1)).alias("filas"))
-            .withColumn("etapa", F.lit(stage))
+            .withColumn("etapa", F.lit(step))
             .withColumn("orden", F.lit(i))
         )
         counts = c if counts is None else counts.unionByName(c)
@@ -303,7 +306,7 @@ def design_run(spark: SparkSession, root: str, run_id: str, out_root: str) -> Da
         "etapa",
         F.coalesce(F.col("filas"), F.lit(0)).cast("long").alias("filas"),
     )
-    result = result.checkpoint()
+    result = stage(result, "design_counts")
     manifest = result.groupBy("area_id", "run_id").agg(
         F.count(F.lit(1)).alias("total_artefactos"),
         F.sort_array(
@@ -316,6 +319,7 @@ def design_run(spark: SparkSession, root: str, run_id: str, out_root: str) -> Da
         ).alias("artefactos"),
     )
     manifest.write.mode("overwrite").json(f"{out_root.rstrip('/')}/manifest/run_id={run_id}")
+    d.release()
     return result
 
 

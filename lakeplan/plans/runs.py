@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from lakeplan.operators import extract, runs
 from lakeplan.plans.corpus import Corpus
+from lakeplan.session import stage
 from lakeplan.sources.datasets import write_version, write_versions
 from lakeplan.sources.tables import read_table
 
@@ -96,7 +97,7 @@ def process_area_models(
     if out_root is None:
         return status
     run_id = run_id or _new_run_id()
-    status = status.checkpoint()
+    status = stage(status, "model_status")
     ok = status.filter(F.col("status") == "ok").select(*MODEL_KEY)
     sheets = {name.lower(): df.join(ok, on=MODEL_KEY, how="left_semi") for name, df in corpus.sheets().items()}
     write_versions(sheets, out_root, run_id)
@@ -138,7 +139,7 @@ def incremental_catalog_refresh(
     if out_root is None:
         return plan
     run_id = run_id or _new_run_id()
-    plan = plan.checkpoint()
+    plan = stage(plan, "refresh_plan")
     todo = plan.filter(F.col("reprocessed")).select(*MODEL_KEY)
     corpus = Corpus(spark, root)
     sheets = {name.lower(): df.join(todo, on=MODEL_KEY, how="left_semi") for name, df in corpus.sheets().items()}

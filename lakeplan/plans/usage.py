@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeplan.operators import history, materialize, usage
-from lakeplan.session import work_dir
+from lakeplan.session import stage, work_dir
 from lakeplan.sources import snapshots
 from lakeplan.sources.tables import TABLE_SCHEMAS, read_table
 
@@ -154,7 +154,7 @@ def append_usage_batch(
     snapshots.append_batch(initial, table_root, "0")
     target = snapshots.read_appended(spark, table_root, exclude_batch="1")
     new_rows = history.append_only(target, records.filter(~before), USAGE_KEY, ["cargado_en"])
-    snapshots.append_batch(new_rows.checkpoint(), table_root, "1")
+    snapshots.append_batch(stage(new_rows, "usage_batch"), table_root, "1")
     return snapshots.read_appended(spark, table_root)
 
 
