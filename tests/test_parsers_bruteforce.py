@@ -1,0 +1,52 @@
+"""The Spark parsers agree with a line-by-line walk of every landed file."""
+
+from __future__ import annotations
+
+import os
+from collections import Counter
+
+import bruteforce as bf
+import duckdb
+import pytest
+
+from conftest import data_root
+from lakeplan.plans import corpus
+
+
+def expected(root):
+    rows = duckdb.sql(
+        f"select distinct area_id, pbix_source, kind, file_name, text from '{root}/model_files.parquet'"
+    ).fetchall()
+    exp = {"tables": Counter(), "columns": Counter(), "measures": Counter(), "edges": Counter(), "lines": 0}
+    for a, p, k, f, t in rows:
+        lines = bf.split_lines(t)
+        exp["lines"] += len(lines)
+        tabla = bf.tables(f, k)
+        if tabla is not None:
+            exp["tables"][(a, p, tabla)] += 1
+            for c in bf.columns(lines):
+                exp["columns"][(a, p, tabla) + c] += 1
+        if k == "table" and f.endswith(".tmdl"):
+            for m in bf.measures(lines):
+                exp["measures"][(a, p, f.replace(".tmdl", "")) + m] += 1
+        if k == "relationships":
+            for r in bf.relationships(lines):
+                exp["edges"][(a, p) + r] += 1
+    return exp
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "sf0.01", "odd"])
+def test_parsers_match_line_walk(spark, folder):
+    root = os.path.join(data_root(), folder)
+    if not os.path.exists(root):
+        pytest.skip(f"{folder} not present")
+    exp = expected(root)
+    got = {
+        "tables": Counter(map(tuple, corpus.extract_tables(spark, root).collect())),
+        "columns": Counter(map(tuple, corpus.extract_columns(spark, root).collect())),
+        "measures": Counter(map(tuple, corpus.extract_measures(spark, root).collect())),
+        "edges": Counter(map(tuple, corpus.extract_relationships(spark, root).collect())),
+        "lines": corpus.split_model_lines(spark, root).count(),
+    }
+    for k in exp:
+        assert got[k] == exp[k], k
