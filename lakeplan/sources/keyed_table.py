@@ -1,0 +1,103 @@
+"""A keyed table on plain Parquet that micro-batches can upsert into.
+
+Rows are spread over ``buckets`` by a hash of the key.  A write by batch
+``n`` rewrites only the buckets that batch touches, into the folder
+``v=<n>/bucket=<b>``; the current table is, per bucket, the folder with the
+greatest version.  So:
+
+* a batch never overwrites what it reads (it reads versions below ``n``);
+* replaying batch ``n`` after a failure rewrites exactly ``v=<n>`` with the
+  same result, so a restarted stream neither loses nor duplicates rows;
+* the cost of a batch follows the buckets it touches, not the table size.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+
+class KeyedTable:
+    def __init__(self, spark: SparkSession, root: str, key: Sequence[str], schema: StructType, buckets: int = 16):
+        self.spark = spark
+        self.root = root.rstrip("/")
+        self.key = list(key)
+        self.schema = schema
+        self.buckets = buckets
+
+    def bucket_of(self) -> F.Column:
+        return F.pmod(F.xxhash64(*[F.col(k) for k in self.key]), F.lit(self.buckets)).cast("int")
+
+    def read(self, before: int | None = None, buckets: DataFrame | None = None) -> DataFrame:
+        """The current rows (optionally as of before batch ``before``, only some buckets)."""
+        empty = self.spark.createDataFrame([], self.schema).withColumn("bucket", F.lit(0).cast("int"))
+        try:
+            df = self.spark.read.option("basePath", self.root).parquet(f"{self.root}/v=*")
+        except Exception:
+            return empty
+        if before is not None:
+            df = df.filter(F.col("v") < F.lit(before))
+        if buckets is not None:
+            df = df.join(F.broadcast(buckets), on="bucket", how="left_semi")
+        newest = df.select("v", "bucket").distinct().groupBy("bucket").agg(F.max("v").alias("v"))
+        cur = df.join(F.broadcast(newest), on=["bucket", "v"], how="left_semi")
+        return cur.select(*self.schema.fieldNames(), "bucket")
+
+    def current(self) -> DataFrame:
+        return self.read().drop("bucket")
+
+    def _write(self, df: DataFrame, batch_id: int) -> None:
+        (
+            df.repartition("bucket")
+            .write.mode("overwrite")
+            .partitionBy("bucket")
+            .parquet(f"{self.root}/v={batch_id}")
+        )
+
+    def upsert(self, changes: DataFrame, batch_id: int, order: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+        """Keep, per key, the row with the greatest ``order`` among stored rows and ``changes``.
+
+        Returns (rows that became current, stored rows they replaced), both
+        read back from what was written, for callers that maintain
+        aggregates incrementally.
+        """
+        cols = self.schema.fieldNames()
+        incoming = changes.select(*cols).withColumn("bucket", self.bucket_of())
+        incoming = _latest(incoming, self.key, order)
+        touched = incoming.select("bucket").distinct()
+        stored = self.read(before=batch_id, buckets=touched)
+        merged = _latest(stored.withColumn("_src", F.lit(0)).unionByName(incoming.withColumn("_src", F.lit(1))), self.key, [*order, "_src"])
+        self._write(merged.drop("_src"), batch_id)
+        written = self.spark.read.parquet(f"{self.root}/v={batch_id}")
+        new_rows = written.select(*cols).exceptAll(stored.select(*cols))
+        replaced = stored.join(new_rows.select(*self.key), on=self.key, how="left_semi")
+        return new_rows.select(*cols), replaced.select(*cols)
+
+    def replace_keys(self, rows: DataFrame, keys: DataFrame, batch_id: int) -> None:
+        """Replace every stored row of the given keys by ``rows`` (all rows of those keys)."""
+        incoming = rows.select(*self.schema.fieldNames()).withColumn("bucket", self.bucket_of())
+        key_buckets = keys.select(*self.key).withColumn("bucket", self.bucket_of())
+        touched = key_buckets.select("bucket").distinct()
+        stored = self.read(before=batch_id, buckets=touched)
+        kept = stored.join(key_buckets.select(*self.key), on=self.key, how="left_anti")
+        self._write(kept.unionByName(incoming), batch_id)
+
+    def add(self, deltas: DataFrame, batch_id: int, sums: Sequence[str]) -> None:
+        """Add numeric ``deltas`` to the stored rows of the same key (missing keys start at 0)."""
+        incoming = deltas.select(*self.key, *sums).withColumn("bucket", self.bucket_of())
+        touched = incoming.select("bucket").distinct()
+        stored = self.read(before=batch_id, buckets=touched).select(*self.key, *sums, "bucket")
+        combined = stored.unionByName(incoming).groupBy(*self.key, "bucket").agg(
+            *[F.sum(s).cast(self.schema[s].dataType).alias(s) for s in sums]
+        )
+        self._write(combined.select(*self.schema.fieldNames(), "bucket"), batch_id)
+
+
+def _latest(df: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
+    cols = df.columns
+    best = df.groupBy(*key).agg(F.max_by(F.struct(*cols), F.struct(*[F.col(o) for o in order])).alias("r"))
+    return best.select(*[F.col(f"r.{c}").alias(c) for c in cols])
+

@@ -80,8 +80,17 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
 
 
 def stream_table(spark: SparkSession, root: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Read input table ``name`` as a stream of landed Parquet files, with its declared schema."""
+    """Read input table ``name`` as a stream of landed Parquet files, with its declared schema.
+
+    A table that is a folder of landed files is streamed as that folder.  A
+    table stored as one file is streamed from its parent folder, filtered to
+    that file name.
+    """
+    path = table_path(root, name)
     reader = spark.readStream.schema(TABLE_SCHEMAS[name]).format("parquet")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.load(table_path(root, name))
+    files = spark.read.parquet(path).inputFiles()
+    if len(files) == 1 and files[0].rstrip("/").endswith(f"/{name}.parquet"):
+        return reader.option("pathGlobFilter", f"{name}.parquet").load(root)
+    return reader.load(path)
