@@ -50,11 +50,14 @@ def to_lines(files: DataFrame) -> DataFrame:
     space at both ends; blank lines are kept as ``''``.
     """
     body = F.regexp_replace(F.col("text"), r"(\r\n|\r|\n)\z", "")
-    parts = F.when(F.col("text") == "", F.array().cast("array<string>")).otherwise(F.split(body, LINE_BREAK))
-    return files.select(*FILE_KEY, F.posexplode(parts).alias("pos", "raw")).select(
+    # Lines are stripped inside the exploded array, so the strip runs once per
+    # line even when later filters are pushed below this projection.
+    stripped = F.transform(F.split(body, LINE_BREAK), lambda raw: strip_ws(raw))
+    parts = F.when(F.col("text") == "", F.array().cast("array<string>")).otherwise(stripped)
+    return files.select(*FILE_KEY, F.posexplode(parts).alias("pos", "line")).select(
         *FILE_KEY,
         (F.col("pos") + 1).cast("int").alias("line_no"),
-        strip_ws("raw").alias("line"),
+        "line",
     )
 
 
