@@ -7,7 +7,7 @@ import datetime as _dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakeplan.operators import extract, runs
+from lakeplan.operators import runs
 from lakeplan.plans.corpus import Corpus
 from lakeplan.session import stage
 from lakeplan.sources.datasets import write_version, write_versions
@@ -41,28 +41,35 @@ def update_extract_state(spark: SparkSession, root: str, run_ts: str = "2026-07-
     return runs.next_state(models, changes, state, run_ts)
 
 
+COUNT_NAMES = ["n_tablas", "n_columnas", "n_medidas", "n_relaciones", "encabezados_medida"]
+
+
 def catalog_counts(corpus: Corpus) -> DataFrame:
-    """Per model with files: extracted row counts, measure headers and whether edges exist."""
-    def count(df: DataFrame, name: str) -> DataFrame:
-        return df.groupBy(*MODEL_KEY).agg(F.count(F.lit(1)).alias(name))
-
-    rel_files = (
-        corpus.files.filter(F.col("kind") == "relationships")
-        .groupBy(*MODEL_KEY)
-        .agg(F.lit(True).alias("has_relationships"))
+    """Per model with files: extracted row counts, measure headers and whether edges exist.
+
+    One tagged row per extracted item is unioned and counted in a single
+    aggregation (partial counts per task), instead of one aggregation and
+    one join per count.
+    """
+    def tag(df: DataFrame, name: str) -> DataFrame:
+        return df.select(*MODEL_KEY, F.lit(name).alias("what"))
+
+    header_lines = corpus.lines.filter(
+        (F.col("kind") == "table") & F.col("file_name").endswith(".tmdl") & F.col("line").startswith("measure ")
+    )
+    tagged = (
+        tag(corpus.tables(), "n_tablas")
+        .unionByName(tag(corpus.columns(), "n_columnas"))
+        .unionByName(tag(corpus.measures(), "n_medidas"))
+        .unionByName(tag(corpus.edges(), "n_relaciones"))
+        .unionByName(tag(header_lines, "encabezados_medida"))
+        .unionByName(tag(corpus.files.filter(F.col("kind") == "relationships"), "archivo_relaciones"))
+        .unionByName(tag(corpus.files, "archivo"))
+    )
+    return tagged.groupBy(*MODEL_KEY).agg(
+        *[F.count_if(F.col("what") == n).alias(n) for n in COUNT_NAMES],
+        (F.count_if(F.col("what") == "archivo_relaciones") > 0).alias("has_relationships"),
     )
-    parts = [
-        count(corpus.tables(), "n_tablas"),
-        count(corpus.columns(), "n_columnas"),
-        count(corpus.measures(), "n_medidas"),
-        count(corpus.edges(), "n_relaciones"),
-        extract.measure_header_counts(corpus.lines).withColumnRenamed("encabezados", "encabezados_medida"),
-        rel_files,
-    ]
-    out = corpus.models()
-    for p in parts:
-        out = out.join(p, on=MODEL_KEY, how="left")
-    return out
 
 
 def model_status(spark: SparkSession, root: str) -> DataFrame:
