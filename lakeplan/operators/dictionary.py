@@ -197,3 +197,22 @@ def type_label_profile(dict_columns: DataFrame) -> DataFrame:
         "modelos",
         is_known_type("tipo").alias("conocido"),
     )
+
+
+def conform(df: DataFrame, schema) -> DataFrame:
+    """Project ``df`` onto ``schema``: missing columns become typed nulls, extra ones are dropped."""
+    present = set(df.columns)
+    return df.select(
+        *[
+            (F.col(f.name).cast(f.dataType) if f.name in present else F.lit(None).cast(f.dataType)).alias(f.name)
+            for f in schema.fields
+        ]
+    )
+
+
+def union_catalogs(*catalogs: DataFrame) -> DataFrame:
+    """UNION ALL of catalog sheets by column name, no deduplication; absent columns become null."""
+    out = catalogs[0]
+    for c in catalogs[1:]:
+        out = out.unionByName(c, allowMissingColumns=True)
+    return out

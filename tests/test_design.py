@@ -113,3 +113,23 @@ def test_partition_and_history_edge_cases(spark):
     profile = design.attribute_profile(attrs)
     assert rows(design.recommend_partitioning(entities, profile), "columna_particion", "granularidad") == [("mesa", "trimestral")]
     assert rows(design.recommend_history(entities, profile), "estrategia_historizacion") == [("scd2",)]
+
+
+def test_conform_and_union_catalogs(spark):
+    from pyspark.sql.types import LongType, StringType, StructField, StructType
+
+    a = spark.createDataFrame([("A", "m", "t1")], "area_id string, pbix_source string, tabla string")
+    b = spark.createDataFrame([("A", "n", "t2", "HECHO")], "area_id string, pbix_source string, tabla string, tipo string")
+    both = dictionary.union_catalogs(a, b)
+    assert rows(both, "tabla", "tipo") == [("t1", None), ("t2", "HECHO")]
+    schema = StructType([StructField("tabla", StringType()), StructField("n", LongType())])
+    conformed = dictionary.conform(b, schema)
+    assert conformed.schema == schema and rows(conformed) == [("t2", None)]
+
+
+def test_diff_catalogs_counts_multiset_changes(spark):
+    from lakeplan.operators.quality import diff_catalogs
+
+    old = spark.createDataFrame([("a",), ("a",), ("b",)], "x string")
+    new = spark.createDataFrame([("a",), ("c",)], "x string")
+    assert rows(diff_catalogs(new, old), "cambio", "x", "veces") == [("agregada", "c", 1), ("eliminada", "a", 1), ("eliminada", "b", 1)]
