@@ -29,48 +29,55 @@ def undirected(edges: DataFrame, group: Sequence[str], a: str = "a", b: str = "b
     return fwd.unionByName(back).filter(F.col("src") != F.col("dst")).distinct()
 
 
-def _propagate(labels: DataFrame, edges: DataFrame, group: list[str]) -> DataFrame:
-    """One round: take the smallest neighbour label, then jump to the label's label."""
-    offered = edges.join(labels.withColumnRenamed("node", "src"), on=[*group, "src"]).select(
-        *group, F.col("dst").alias("node"), "label"
-    )
-    spread = labels.unionByName(offered).groupBy(*group, "node").agg(F.min("label").alias("label"))
-    hop = spread.select(*group, F.col("node").alias("label"), F.col("label").alias("label2"))
-    return spread.join(hop, on=[*group, "label"], how="left").select(
-        *group, "node", F.least(F.col("label"), F.coalesce(F.col("label2"), F.col("label"))).alias("label")
+def _large_star(edges: DataFrame, group: list[str]) -> DataFrame:
+    """Connect every larger neighbour of a node to the smallest node of its neighbourhood."""
+    both = edges.unionByName(edges.select(*group, F.col("dst").alias("src"), F.col("src").alias("dst")))
+    low = both.groupBy(*group, "src").agg(F.least(F.min("dst"), F.col("src")).alias("m"))
+    return (
+        both.filter(F.col("dst") > F.col("src"))
+        .join(low, on=[*group, "src"])
+        .select(*group, F.col("dst").alias("src"), F.col("m").alias("dst"))
+        .distinct()
     )
 
 
-def connected_components(
-    nodes: DataFrame, edges: DataFrame, group: Sequence[str], rounds_per_step: int = 3, max_steps: int = 1000
-) -> DataFrame:
+def _small_star(edges: DataFrame, group: list[str]) -> DataFrame:
+    """Connect every node and its smaller neighbours to the smallest of them."""
+    both = edges.unionByName(edges.select(*group, F.col("dst").alias("src"), F.col("src").alias("dst")))
+    smaller = both.filter(F.col("dst") < F.col("src"))
+    low = smaller.groupBy(*group, "src").agg(F.min("dst").alias("m"))
+    spokes = smaller.join(low, on=[*group, "src"]).select(*group, F.col("dst").alias("src"), F.col("m").alias("dst"))
+    hubs = low.select(*group, "src", F.col("m").alias("dst"))
+    return spokes.unionByName(hubs).filter(F.col("src") != F.col("dst")).distinct()
+
+
+def connected_components(nodes: DataFrame, edges: DataFrame, group: Sequence[str], max_steps: int = 1000) -> DataFrame:
     """Label every node with the smallest node name reachable from it (within its group).
 
-    ``nodes`` has ``group + [node]``; ``edges`` has ``group + [src, dst]`` in
-    both directions.  Each round every node takes the smallest label among
-    itself and its neighbours, then jumps to its label's label (pointer
-    jumping), which shortens long chains geometrically.  Labels only ever
-    decrease and always name a node of the same component, so the fixed
-    point is the component's smallest node.  ``rounds_per_step`` rounds are
-    planned together and written once, then the loop stops when a step
-    changed nothing.
+    ``nodes`` has ``group + [node]``; ``edges`` has ``group + [src, dst]``.
+    Alternating large-star and small-star steps (Kiveris et al., 2014)
+    contract each component into a star around its smallest node in a
+    logarithmic number of rounds, where label propagation needs as many
+    rounds as the component's diameter.  Each round is written once to the
+    shared work folder; the loop stops when a round leaves the edge set
+    unchanged.
     """
     group = list(group)
-    edges = _cut(edges)
-    labels = _cut(nodes.select(*group, "node", F.col("node").alias("label")).distinct())
+    current = _cut(edges.select(*group, "src", "dst").filter(F.col("src") != F.col("dst")).distinct())
     for _ in range(max_steps):
-        new = labels
-        for _ in range(rounds_per_step):
-            new = _propagate(new, edges, group)
-        compared = _cut(
-            new.join(labels.withColumnRenamed("label", "old"), on=[*group, "node"]).withColumn(
-                "changed", F.col("label") != F.col("old")
-            )
-        )
-        labels = compared.select(*group, "node", "label")
-        if compared.filter(F.col("changed")).isEmpty():
+        nxt = _cut(_small_star(_large_star(current, group), group))
+        changed = nxt.exceptAll(current).unionByName(current.exceptAll(nxt))
+        current = nxt
+        if changed.isEmpty():
             break
-    return labels
+    # In the final star every non-root node points at its root.
+    roots = current.groupBy(*group, F.col("src").alias("node")).agg(F.min("dst").alias("label"))
+    return (
+        nodes.select(*group, "node")
+        .distinct()
+        .join(roots, on=[*group, "node"], how="left")
+        .select(*group, "node", F.coalesce(F.col("label"), F.col("node")).alias("label"))
+    )
 
 
 def _expand(frontier: DataFrame, edges: DataFrame, reached: DataFrame, group: list[str], step: int) -> DataFrame:
