@@ -10,7 +10,6 @@ Candidates are then verified exactly.
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
@@ -115,5 +114,19 @@ def content_fingerprints(files: DataFrame, member: Sequence[str], parts: Sequenc
     )
 
 
-def prefix_length(n: int, threshold: float) -> int:
-    return n - math.ceil(n * threshold) + 1
+def duplicate_groups(files: DataFrame, member: Sequence[str]) -> DataFrame:
+    """Members whose (kind, file_name, text) file sets are equal to another member's.
+
+    One row per member of a group of two or more: ``grupo`` is the group's
+    smallest ``pbix_source`` and ``n_modelos`` its size.  Members are grouped
+    by content fingerprint, so only members with equal contents meet.
+    """
+    member = list(member)
+    prints = content_fingerprints(files, member, ["kind", "file_name", "text"])
+    fp = ["n_files", "f0", "f1", "f2", "f3"]
+    groups = (
+        prints.groupBy(*fp)
+        .agg(F.min("pbix_source").alias("grupo"), F.count(F.lit(1)).alias("n_modelos"))
+        .filter(F.col("n_modelos") >= 2)
+    )
+    return prints.join(groups, on=fp).select(*member, "grupo", "n_modelos")

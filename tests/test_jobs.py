@@ -152,3 +152,22 @@ def test_identifier_rule_is_idempotent(spark):
         assert [r[0] for r in once.collect()] == [r[0] for r in twice.collect()]
 
     check()
+
+
+def test_duplicate_models_are_grouped(spark):
+    from pyspark.sql.types import LongType
+
+    from lakeplan.operators import extract, similarity
+    from lakeplan.sources.tables import TABLE_SCHEMAS
+
+    # made-up corpus: "copia" repeats "orig" file for file (one file landed twice), "otro" differs
+    files = [("table", "A.tmdl", "column a\n dataType: int64"), ("relationships", "relationships.tmdl", "")]
+    rows_ = []
+    for area, model in (("X", "orig"), ("Y", "copia"), ("X", "otro")):
+        for kind, name, text in files:
+            rows_.append((area, model, kind, name, text + ("!" if model == "otro" else ""), 1, 1))
+    rows_.append(("Y", "copia", "table", "A.tmdl", "column a\n dataType: int64", 1, 2))
+    df = spark.createDataFrame(rows_, TABLE_SCHEMAS["model_files"])
+    got = similarity.duplicate_groups(extract.distinct_files(df), ["area_id", "pbix_source"])
+    assert sorted(tuple(r) for r in got.collect()) == [("X", "orig", "copia", 2), ("Y", "copia", "copia", 2)]
+    assert isinstance(got.schema["n_modelos"].dataType, LongType)
