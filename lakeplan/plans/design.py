@@ -283,6 +283,7 @@ def design_run(spark: SparkSession, root: str, run_id: str, out_root: str) -> Da
         "glosario": _glossary_of(d.selected_models()),
         "diccionarios_huerfanos": dictionary.orphan_workbooks(d.live()),
         "atributos_modelo": design.flag_keys(d.attributes(), d.pks(), d.fks()),
+        "resumen": design.summarize(d.selected_models(), d.entities(), d.attributes(), d.edges()),
     }
     for name, df in extra.items():
         write_version(df, out_root, name, run_id)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from lakeplan.operators import runs
 from lakeplan.plans.corpus import Corpus
-from lakeplan.session import stage
+from lakeplan.session import stage, work_dir
 from lakeplan.sources.datasets import write_version, write_versions
 from lakeplan.sources.tables import read_table
 
@@ -92,7 +92,8 @@ def process_area_models(
 ) -> DataFrame:
     """Catalogue every model of every area in one job and report per-model status.
 
-    With ``out_root`` it writes, under one run id: the five dictionary sheets
+    It writes under ``out_root`` (default: a fresh folder in the shared work
+    area), under one run id: the five dictionary sheets
     of the models that catalogued fine, the models still needing decoding,
     the run summary, and, last, the next extraction state.
     """
@@ -101,8 +102,7 @@ def process_area_models(
     folders = read_table(spark, root, "extract_folders")
     state = read_table(spark, root, "extract_state")
     status = runs.model_status(models, folders, catalog_counts(corpus))
-    if out_root is None:
-        return status
+    out_root = out_root or work_dir(spark, "process_area_models")
     run_id = run_id or _new_run_id()
     status = stage(status, "model_status")
     ok = status.filter(F.col("status") == "ok").select(*MODEL_KEY)
@@ -138,13 +138,12 @@ def incremental_catalog_refresh(
 ) -> DataFrame:
     """Redo only models that changed or have no stored dictionary.
 
-    With ``out_root``, the dictionaries of the reprocessed models are written
-    first (a rerun of the same run id replaces them, so a resumed run never
+    The dictionaries of the reprocessed models are written under
+    ``out_root`` (default: a fresh shared work folder) first (a rerun of the same run id replaces them, so a resumed run never
     duplicates rows) and the extraction state after them.
     """
     plan = incremental_plan(spark, root)
-    if out_root is None:
-        return plan
+    out_root = out_root or work_dir(spark, "incremental_refresh")
     run_id = run_id or _new_run_id()
     plan = stage(plan, "refresh_plan")
     todo = plan.filter(F.col("reprocessed")).select(*MODEL_KEY)

@@ -171,3 +171,19 @@ def test_duplicate_models_are_grouped(spark):
     got = similarity.duplicate_groups(extract.distinct_files(df), ["area_id", "pbix_source"])
     assert sorted(tuple(r) for r in got.collect()) == [("X", "orig", "copia", 2), ("Y", "copia", "copia", 2)]
     assert isinstance(got.schema["n_modelos"].dataType, LongType)
+
+
+def test_design_run_rerun_replaces_only_that_run(spark):
+    from lakeplan.plans import design
+
+    root = os.path.join(data_root(), "sf0.001")
+    out = tempfile.mkdtemp(prefix="design-")
+    first = sorted(tuple(r) for r in design.design_run(spark, root, "r1", out).collect())
+    design.design_run(spark, root, "r2", out)
+    again = sorted(tuple(r) for r in design.design_run(spark, root, "r1", out).collect())
+    assert [r[2:] for r in first] == [r[2:] for r in again]
+    runs = sorted(os.listdir(os.path.join(out, "entidades")))
+    assert [r for r in runs if r.startswith("run_id=")] == ["run_id=r1", "run_id=r2"]
+    written = spark.read.parquet(os.path.join(out, "entidades", "run_id=r1")).count()
+    assert written == sum(r[3] for r in first if r[2] == "entidades")
+    assert os.path.isdir(os.path.join(out, "manifest", "run_id=r1"))
