@@ -108,21 +108,15 @@ def summarize(areas: DataFrame, entities: DataFrame, attributes: DataFrame, edge
     return stacked.select("area_id", "m.metrica", "m.valor")
 
 
-def infer_primary_keys(attributes: DataFrame) -> DataFrame:
-    """One single-column key per entity, pooled across models.
-
-    Priority 0 for ``id_<entidad>`` or ``<entidad>_id``, 1 for a key
-    candidate, 3 otherwise; then the smallest attribute (nulls last), then
-    model, then type (nulls last).  Implemented as ``min_by`` over a sort
-    struct, a partial aggregate that tolerates hot entities.
-    """
+def _pk_order() -> Column:
+    """Sort struct whose minimum is an entity's primary key choice."""
     a = F.col("atributo")
     priority = (
         F.when((a == F.concat(F.lit("id_"), F.col("entidad"))) | (a == F.concat(F.col("entidad"), F.lit("_id"))), F.lit(0))
         .when(F.col("es_clave_candidata"), F.lit(1))
         .otherwise(F.lit(3))
     )
-    order = F.struct(
+    return F.struct(
         priority.alias("p"),
         a.isNull().alias("a_null"),
         a.alias("a"),
@@ -130,13 +124,26 @@ def infer_primary_keys(attributes: DataFrame) -> DataFrame:
         F.col("tipo_dato_canon").isNull().alias("t_null"),
         F.col("tipo_dato_canon").alias("t"),
     )
-    best = attributes.groupBy(*ENTITY_KEY).agg(F.min(order).alias("w"))
-    return best.select(
-        *ENTITY_KEY,
-        F.col("w.a").alias("pk_atributo"),
-        F.col("w.t").alias("pk_tipo_dato"),
-        F.when(F.col("w.p") <= 1, F.lit("alta")).otherwise(F.lit("media")).alias("pk_confianza"),
-    )
+
+
+def _pk_columns(w: Column) -> list[Column]:
+    return [
+        w["a"].alias("pk_atributo"),
+        w["t"].alias("pk_tipo_dato"),
+        F.when(w["p"] <= 1, F.lit("alta")).otherwise(F.lit("media")).alias("pk_confianza"),
+    ]
+
+
+def infer_primary_keys(attributes: DataFrame) -> DataFrame:
+    """One single-column key per entity, pooled across models.
+
+    Priority 0 for ``id_<entidad>`` or ``<entidad>_id``, 1 for a key
+    candidate, 3 otherwise; then the smallest attribute (nulls last), then
+    model, then type (nulls last).  Implemented as the minimum of a sort
+    struct, a partial aggregate that tolerates hot entities.
+    """
+    best = attributes.groupBy(*ENTITY_KEY).agg(F.min(_pk_order()).alias("w"))
+    return best.select(*ENTITY_KEY, *_pk_columns(F.col("w")))
 
 
 def infer_foreign_keys(edges: DataFrame, pks: DataFrame) -> DataFrame:
@@ -184,6 +191,8 @@ def attribute_profile(
 ) -> DataFrame:
     """Per (area, entity): what partitioning and history advice need from its attributes.
 
+    The same aggregation also picks the entity's primary key (``pk``), so a
+    design overview needs no separate key aggregation.
     ``campos_relevantes`` keeps the ``top_k`` smallest non-null attribute
     names, duplicates from pooled models kept.  The limit is applied with a
     ranked window before ``collect_list`` (Spark pushes it below the shuffle
@@ -192,6 +201,7 @@ def attribute_profile(
     low = F.lower(F.col("atributo"))
     temporal = is_temporal("atributo", "tipo_dato_canon", hints=temporal_hints)
     agg = attributes.groupBy(*ENTITY_KEY).agg(
+        F.min(_pk_order()).alias("pk"),
         F.count(F.lit(1)).alias("n_atributos"),
         F.count_if(temporal).alias("n_temporales"),
         F.min(F.when(temporal, F.col("atributo"))).alias("columna_temporal"),
@@ -288,21 +298,20 @@ def recommend_history(entities: DataFrame, profile: DataFrame) -> DataFrame:
     )
 
 
-def table_design_overview(entities: DataFrame, profile: DataFrame, pks: DataFrame) -> DataFrame:
+def table_design_overview(entities: DataFrame, profile: DataFrame) -> DataFrame:
     """Per table of every model: kind, likely key, partitioning and history advice."""
     part = _partition_columns(F.col("entidad_tipo"))
     hist = _history_columns(F.col("entidad_tipo"))
     return (
         _with_profile(entities, profile)
-        .join(pks.select(*ENTITY_KEY, "pk_atributo", "pk_confianza"), on=ENTITY_KEY, how="left")
         .select(
             "area_id",
             "pbix_source",
             "tabla",
             "entidad",
             "entidad_tipo",
-            "pk_atributo",
-            "pk_confianza",
+            F.col("pk")["a"].alias("pk_atributo"),
+            F.when(F.col("pk")["p"] <= 1, F.lit("alta")).when(F.col("pk").isNotNull(), F.lit("media")).alias("pk_confianza"),
             part["estrategia"].alias("estrategia"),
             part["columna_particion"].alias("columna_particion"),
             part["granularidad"].alias("granularidad"),

@@ -203,7 +203,7 @@ def generate_bronze_spec(spark: SparkSession, root: str) -> DataFrame:
 def table_design_overview(spark: SparkSession, root: str) -> DataFrame:
     """Per table of every model: its kind, likely key and partitioning advice."""
     d = Dictionaries(spark, root)
-    return design.table_design_overview(d.entities(), d.profile(), d.pks())
+    return design.table_design_overview(d.entities(), d.profile())
 
 
 def attribute_type_conflicts(spark: SparkSession, root: str) -> DataFrame:
