@@ -106,8 +106,8 @@ def test_primary_key_priority(spark):
 
 def test_partition_and_history_edge_cases(spark):
     attrs = spark.createDataFrame(
-        [("A", "e", "mesa", "string"), ("A", "e", "ts", "timestamp"), ("A", "e", "definicion", "string"), ("A", "e", "estado", "string")],
-        "area_id string, entidad string, atributo string, tipo_dato_canon string",
+        [("A", "e", a, t, False, "m") for a, t in (("mesa", "string"), ("ts", "timestamp"), ("definicion", "string"), ("estado", "string"))],
+        "area_id string, entidad string, atributo string, tipo_dato_canon string, es_clave_candidata boolean, pbix_source string",
     )
     entities = spark.createDataFrame([("A", "e", "referencia")], "area_id string, entidad string, entidad_tipo string")
     profile = design.attribute_profile(attrs)
