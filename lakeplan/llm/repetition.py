@@ -20,9 +20,9 @@ from pyspark.sql.types import BooleanType, DoubleType, LongType, StructField, St
 from lakeplan.llm.textbytes import RollingHash, Slice, Words, covered, mix, per_text, repeated, slices
 
 #: Largest share of a text's word characters inside repeated n-grams, by words in an n-gram.
-NGRAM_LIMITS = {5: 0.15, 6: 0.14, 7: 0.13, 8: 0.12, 9: 0.11, 10: 0.10}
+NGRAM_LIMITS = {5: 0.40, 6: 0.38, 7: 0.36, 8: 0.34, 9: 0.32, 10: 0.30}
 #: Largest share of word characters in lines that repeat an earlier line.
-LINE_LIMIT = 0.20
+LINE_LIMIT = 0.30
 #: Most markup symbols for each word.
 SYMBOL_LIMIT = 0.5
 MIN_WORDS = 50
