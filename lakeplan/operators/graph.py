@@ -51,7 +51,12 @@ def _small_star(edges: DataFrame, group: list[str]) -> DataFrame:
     return spokes.unionByName(hubs).filter(F.col("src") != F.col("dst")).distinct()
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, group: Sequence[str], max_steps: int = 1000) -> DataFrame:
+def _fingerprint(edges: DataFrame, group: list[str]) -> tuple:
+    """Count and combined hash of an edge set, to tell whether a round changed it."""
+    return tuple(edges.agg(F.count("*"), F.bit_xor(F.xxhash64(*group, "src", "dst")), F.sum(F.hash(*group, "src", "dst"))).first())
+
+
+def connected_components(nodes: DataFrame, edges: DataFrame, group: Sequence[str]) -> DataFrame:
     """Label every node with the smallest node name reachable from it (within its group).
 
     ``nodes`` has ``group + [node]``; ``edges`` has ``group + [src, dst]``.
@@ -64,12 +69,10 @@ def connected_components(nodes: DataFrame, edges: DataFrame, group: Sequence[str
     """
     group = list(group)
     current = _cut(edges.select(*group, "src", "dst").filter(F.col("src") != F.col("dst")).distinct())
-    for _ in range(max_steps):
-        nxt = _cut(_small_star(_large_star(current, group), group))
-        changed = nxt.exceptAll(current).unionByName(current.exceptAll(nxt))
-        current = nxt
-        if changed.isEmpty():
-            break
+    before, after = None, _fingerprint(current, group)
+    while before != after:
+        current = _cut(_small_star(_large_star(current, group), group))
+        before, after = after, _fingerprint(current, group)
     # In the final star every non-root node points at its root.
     roots = current.groupBy(*group, F.col("src").alias("node")).agg(F.min("dst").alias("label"))
     return (
@@ -91,12 +94,12 @@ def _expand(frontier: DataFrame, edges: DataFrame, reached: DataFrame, group: li
     )
 
 
-def _walk(start: DataFrame, edges: DataFrame, group: list[str], first_step: int, levels_per_step: int, max_steps: int) -> DataFrame:
+def _walk(start: DataFrame, edges: DataFrame, group: list[str], first_step: int, levels_per_step: int) -> DataFrame:
     """Breadth-first levels, ``levels_per_step`` of them planned together and written once."""
     reached = start
     frontier = start
     step = first_step
-    for _ in range(max_steps):
+    while True:
         batch_reached = reached
         levels = []
         for _ in range(levels_per_step):
@@ -119,7 +122,7 @@ def _walk(start: DataFrame, edges: DataFrame, group: list[str], first_step: int,
 
 
 def shortest_paths(
-    seeds: DataFrame, edges: DataFrame, group: Sequence[str], levels_per_step: int = 3, max_steps: int = 1000
+    seeds: DataFrame, edges: DataFrame, group: Sequence[str], levels_per_step: int = 3
 ) -> DataFrame:
     """Fewest hops from every seed ``source`` to every node it reaches.
 
@@ -130,10 +133,10 @@ def shortest_paths(
     group = list(group)
     edges = _cut(edges)
     start = _cut(seeds.select(*group, "source", "node").distinct().withColumn("dist", F.lit(0)))
-    return _walk(start, edges, group, 1, levels_per_step, max_steps)
+    return _walk(start, edges, group, 1, levels_per_step)
 
 
-def reach_from_edges(edges: DataFrame, group: Sequence[str], levels_per_step: int = 3, max_steps: int = 1000) -> DataFrame:
+def reach_from_edges(edges: DataFrame, group: Sequence[str], levels_per_step: int = 3) -> DataFrame:
     """All (source, node, dist) joined by a directed path of length >= 1, with its shortest length.
 
     A node reaching itself through a cycle is listed with the cycle length.
@@ -143,4 +146,4 @@ def reach_from_edges(edges: DataFrame, group: Sequence[str], levels_per_step: in
     start = _cut(
         edges.select(*group, F.col("src").alias("source"), F.col("dst").alias("node")).distinct().withColumn("dist", F.lit(1))
     )
-    return _walk(start, edges, group, 2, levels_per_step, max_steps)
+    return _walk(start, edges, group, 2, levels_per_step)
