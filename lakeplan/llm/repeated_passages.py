@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeplan.llm.groups import map_groups, meet_in_chunks
-from lakeplan.llm.textbytes import RollingHash, mix, slices
+from lakeplan.llm.textbytes import RollingHash, least, mix, slices
 from lakeplan.session import stage
 
 LENGTH = 400
@@ -35,18 +35,6 @@ CHUNK = 4000
 _TOGETHER = 8192
 
 
-def _least(values: np.ndarray, width: int) -> np.ndarray:
-    """The smallest value of every window of ``width`` (from block-wise running minima)."""
-    blocks = -(-len(values) // width)
-    padded = np.full(blocks * width, np.iinfo(np.uint64).max, np.uint64)
-    padded[: len(values)] = values
-    padded = padded.reshape(blocks, width)
-    ahead = np.minimum.accumulate(padded, 1).ravel()
-    behind = np.minimum.accumulate(padded[:, ::-1], 1)[:, ::-1].ravel()
-    n = len(values) - width + 1
-    return np.minimum(behind[:n], ahead[width - 1 : width - 1 + n])
-
-
 def parse(data: np.ndarray, offsets: np.ndarray, length: int = LENGTH, gram: int = GRAM) -> dict[str, np.ndarray]:
     """The triggers of every text, with the first and last string that each serves (offsets in the text)."""
     if len(data) < length:
@@ -55,7 +43,7 @@ def parse(data: np.ndarray, offsets: np.ndarray, length: int = LENGTH, gram: int
     grams = rolling.windows(gram)
     # Ties go to the leftmost, so the choice depends on the string alone.
     ranked = (grams & np.uint64(0xFFFFFFFF00000000)) | np.arange(len(grams), dtype=np.uint64)
-    chosen = (_least(ranked, length - gram + 1) & np.uint64(0xFFFFFFFF)).astype(np.int64)
+    chosen = (least(ranked, length - gram + 1) & np.uint64(0xFFFFFFFF)).astype(np.int64)
     doc = np.repeat(np.arange(len(offsets) - 1), np.diff(offsets))[: len(chosen)]
     starts = np.flatnonzero(np.arange(len(chosen)) + length <= offsets[1:][doc])
     chosen, doc = chosen[starts], doc[starts]

@@ -136,6 +136,18 @@ class Words:
         return self.doc[:count] == self.doc[n - 1 : n - 1 + count]
 
 
+def least(values: np.ndarray, width: int) -> np.ndarray:
+    """The smallest value of every window of ``width`` (from block-wise running minima)."""
+    blocks = -(-len(values) // width)
+    padded = np.full(blocks * width, np.iinfo(np.uint64).max, np.uint64)
+    padded[: len(values)] = values
+    padded = padded.reshape(blocks, width)
+    ahead = np.minimum.accumulate(padded, 1).ravel()
+    behind = np.minimum.accumulate(padded[:, ::-1], 1)[:, ::-1].ravel()
+    n = len(values) - width + 1
+    return np.minimum(behind[:n], ahead[width - 1 : width - 1 + n])
+
+
 def repeated(keys: np.ndarray) -> np.ndarray:
     """True for every key that occurs more than once."""
     order = np.argsort(keys)
