@@ -34,7 +34,7 @@ MAX_TOKENS = 16
 MAX_STRETCH = 400
 
 #: Weights of a feature before it was met: it speaks against every kind.
-_UNSEEN = np.array([0.0] + [-1.0] * len(KINDS))
+_UNSEEN = np.array([0.0] + [-4.0] * len(KINDS))
 
 Span = tuple[str, int, int]
 
@@ -122,6 +122,15 @@ def span_features(tokens: list[str], i: int, j: int) -> tuple[str, ...]:
     )
 
 
+def is_candidate(tokens: list[str], i: int, j: int) -> bool:
+    """Whether the tokens can be a span: with a digit or @, no space at the ends, and letters only if there is no space."""
+    if tokens[i].isspace() or tokens[j - 1].isspace():
+        return False
+    text = "".join(tokens[i:j])
+    letters = any(c.isalpha() for c in text)
+    return _HINT.search(text) is not None and not (letters and any(t.isspace() for t in tokens[i:j]))
+
+
 @dataclass
 class SpanField:
     """A semi-Markov random field: a weight for each kind (the first is none) and feature."""
@@ -136,7 +145,7 @@ class SpanField:
         for j in range(1, n + 1):
             for k in range(min(MAX_TOKENS, j)):
                 i = j - k - 1
-                if tokens[i].isspace() or tokens[j - 1].isspace():
+                if not is_candidate(tokens, i, j):
                     if k == 0:
                         out[j, 0, 0] = 0.0
                     continue
