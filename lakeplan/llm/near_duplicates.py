@@ -151,7 +151,8 @@ def duplicate_classes(docs: DataFrame, similarity: float = SIMILARITY, chunk: in
     members = stage(banded.join(hubs, "band").select("content", "first_id", "hub").distinct(), "candidates")
     sized = members.join(members.groupBy("hub").agg(F.count("*").alias("n")), "hub")
     cells = meet_in_chunks(sized, ["hub"], "n", "content", chunk).select("content", "first_id", "cell", "side")
-    texts = keyed.join(cells, "content").filter(F.col("doc_id").eqNullSafe(F.col("first_id"))).select("cell", "side", "content", "text")
+    # Candidates grow with the corpus, so this is a merge at any size.
+    texts = keyed.join(cells.hint("merge"), "content").filter(F.col("doc_id").eqNullSafe(F.col("first_id"))).select("cell", "side", "content", "text")
     links = stage(map_groups(texts, "cell", _verify(similarity), "src binary, dst binary"), "similar")
     components = connected_components(links.select(F.col("src").alias("node")).union(links.select("dst")), links, [])
     # Only texts with links have a component; equal texts share a key.
@@ -173,7 +174,7 @@ def drop_near_duplicates(docs: DataFrame, similarity: float = SIMILARITY) -> Dat
     decided = duplicate_classes(docs, similarity).filter("kept").select(F.col("doc_id").alias("_id"), F.col("content").alias("_content"), F.lit(1).alias("_kept")).distinct()
     same = F.col("_row.doc_id").eqNullSafe(F.col("_id")) & F.col("_key").eqNullSafe(F.col("_content"))
     rows = docs.select(F.struct("*").alias("_row"), content_key("text").alias("_key"))
-    return rows.join(decided, same).dropDuplicates(["_id", "_content"]).select("_row.*")
+    return rows.join(decided.hint("merge"), same).dropDuplicates(["_id", "_content"]).select("_row.*")
 
 
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
