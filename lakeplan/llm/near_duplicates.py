@@ -61,10 +61,11 @@ def signatures(doc: np.ndarray, keys: np.ndarray, weights: np.ndarray, rows: int
     times = np.full(rows * places, np.inf)
     winner = np.zeros(rows * places, np.uint64)
     clock = np.zeros(len(doc))
+    seed = mix(keys)
     arrival = 0
     while len(doc):
         arrival += 1
-        random = mix(keys + np.uint64(arrival * 0x9E3779B97F4A7C15 % 2**64))
+        random = mix(seed + np.uint64(arrival * 0x9E3779B97F4A7C15 % 2**64))
         clock = clock - np.log(((random >> np.uint64(11)) + 0.5) / 2**53) / weights
         place = doc * places + (mix(random) % np.uint64(places)).astype(np.int64)
         np.minimum.at(times, place, clock)
@@ -72,7 +73,7 @@ def signatures(doc: np.ndarray, keys: np.ndarray, weights: np.ndarray, rows: int
         winner[place[won]] = keys[won]
         # Early termination: later arrivals of these shingles cannot win any more.
         live = clock < times.reshape(rows, places).max(1)[doc]
-        doc, keys, weights, clock = doc[live], keys[live], weights[live], clock[live]
+        doc, keys, weights, clock, seed = doc[live], keys[live], weights[live], clock[live], seed[live]
     return winner.reshape(rows, places)
 
 

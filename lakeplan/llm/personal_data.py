@@ -34,7 +34,7 @@ MAX_TOKENS = 16
 MAX_STRETCH = 400
 
 #: Weights of a feature before it was met: it speaks against every kind.
-_UNSEEN = np.array([0.0] + [-4.0] * len(KINDS))
+_UNSEEN = np.array([0.0] + [-8.0] * len(KINDS))
 
 Span = tuple[str, int, int]
 

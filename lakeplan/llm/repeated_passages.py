@@ -78,8 +78,8 @@ def _suffix_array(strings: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     return rank, shared
 
 
-def repeated_strings(before: list[bytes], after: list[bytes], nearest: np.ndarray, length: int = LENGTH) -> list[np.ndarray]:
-    """For the texts around triggers, which of their strings occur in another of them.
+def repeated_strings(cell: np.ndarray, before: list[bytes], after: list[bytes], nearest: np.ndarray, length: int = LENGTH) -> list[np.ndarray]:
+    """For the texts around triggers, which of their strings occur in another of the same cell.
 
     ``before`` and ``after`` are the texts up to and from each trigger.  The
     strings of a trigger begin ``nearest`` to ``len(before)`` bytes before it.
@@ -92,7 +92,7 @@ def repeated_strings(before: list[bytes], after: list[bytes], nearest: np.ndarra
         own = np.flatnonzero((nearest <= depth) & (depth <= farthest))
         suffix = np.cumsum(shared_before < depth)[rank_before[own]]
         rest = np.cumsum(shared_after < length - depth)[rank_after[own]]
-        _, group, count = np.unique(suffix * (len(before) + 1) + rest, return_inverse=True, return_counts=True)
+        _, group, count = np.unique((cell[own] * (len(before) + 1) + suffix) * (len(before) + 1) + rest, return_inverse=True, return_counts=True)
         for i in own[count[group] > 1].tolist():
             found[i][farthest[i] - depth] = True
     return found
@@ -120,7 +120,8 @@ def _resolve(table: pa.Table) -> pa.Table | None:
         last = min(first + _TOGETHER, len(cells))
         last = int(np.searchsorted(cells, cells[last - 1], side="right"))
         part = table.slice(first, last - first)
-        found = repeated_strings(part["before"].to_pylist(), part["after"].to_pylist(), part["nearest"].to_numpy().astype(np.int64))
+        cell = np.unique(part["cell"].to_numpy(), return_inverse=True)[1]
+        found = repeated_strings(cell, part["before"].to_pylist(), part["after"].to_pylist(), part["nearest"].to_numpy().astype(np.int64))
         for content, begin, hits in zip(part["content"].to_pylist(), part["first"].to_pylist(), found, strict=True):
             edges = np.flatnonzero(np.diff(np.concatenate([[0], hits, [0]])))
             out += [(content, begin + int(a), begin + int(b) - 1) for a, b in edges.reshape(-1, 2)]
