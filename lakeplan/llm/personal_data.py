@@ -195,6 +195,7 @@ class SpanField:
                 kind = gold.get((j - k - 1, j), 0 if k == 0 and not any(a < j and j - k - 1 < b for a, b in gold) else None)
                 if kind is not None:
                     step[kind] += 1
+                step[0] = 0.0  # none is the fixed baseline
                 if np.abs(step).max() > 1e-3:
                     for f in named[j][k]:
                         self.weights[f] = self.weights.get(f, _UNSEEN) + rate * step
