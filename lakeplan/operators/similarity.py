@@ -28,7 +28,7 @@ def exact_jaccard(sets: DataFrame, group: Sequence[str], threshold: float) -> Da
         "n", F.count(F.lit(1)).over(Window.partitionBy(*group, "member"))
     )
     w = Window.partitionBy(*group, "member").orderBy("freq", "element")
-    prefix_len = F.col("n") - F.ceil(F.col("n") * F.lit(threshold)) + 1
+    prefix_len = F.col("n") - F.ceil(F.col("n") * F.lit(threshold) - F.lit(1e-9)) + 1
     prefixes = sized.withColumn("rk", F.row_number().over(w)).filter(F.col("rk") <= prefix_len)
     pa = prefixes.select(*group, "element", F.col("member").alias("a"), F.col("n").alias("na"))
     pb = prefixes.select(*group, "element", F.col("member").alias("b"), F.col("n").alias("nb"))

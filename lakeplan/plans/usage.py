@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lakeplan.operators import history, materialize, usage
 from lakeplan.session import stage, work_dir
 from lakeplan.sources import snapshots
-from lakeplan.sources.tables import TABLE_SCHEMAS, read_table
+from lakeplan.sources.tables import TABLE_SCHEMAS, read_table, read_whole_table
 
 USAGE_KEY = ["usage_id"]
 ROUTE_TRACKED = ["nombre_ruta", "clase_servicio", "concesionario", "estado"]
@@ -118,7 +118,7 @@ def catalog_from_schemas(
     spark: SparkSession, root: str, area_id: str = "DATOS", pbix_source: str = "lakehouse"
 ) -> DataFrame:
     """Catalog rows describing the usage and route tables, from their schemas."""
-    tables = {name: read_table(spark, root, name) for name in ("usage_records", "route_updates")}
+    tables = {name: read_whole_table(spark, root, name) for name in ("usage_records", "route_updates")}
     return materialize.catalog_from_schemas(spark, tables, area_id, pbix_source)
 
 
@@ -126,7 +126,7 @@ def land_bronze_usage(
     spark: SparkSession, root: str, fuente: str = "transito", table_root: str | None = None
 ) -> DataFrame:
     """Usage records landed in Bronze, published as an atomic snapshot and read back."""
-    bronze = materialize.land_bronze(_usage(spark, root), fuente, "usage_records")
+    bronze = materialize.land_bronze(read_whole_table(spark, root, "usage_records"), fuente, "usage_records")
     table_root = table_root or work_dir(spark, "bronze_usage_records")
     snapshots.publish_snapshot(bronze, table_root)
     return snapshots.read_snapshot(spark, table_root)
@@ -183,8 +183,6 @@ def approx_top_routes(spark: SparkSession, root: str, min_share: float = 0.01) -
     Per-route counts are combined map-side, so the result of the shuffle is
     one row per route; the total is a window over that small result.
     """
-    from pyspark.sql import Window
-
     counts = _usage(spark, root).groupBy(usage.route_norm().alias("ruta_norm")).agg(F.count(F.lit(1)).alias("n"))
     share = F.col("n") / F.sum("n").over(Window.partitionBy(F.lit(1)))
     return counts.select("ruta_norm", share.alias("cuota_aprox")).filter(F.col("cuota_aprox") >= min_share)
@@ -205,9 +203,10 @@ def forecast_route_usage(spark: SparkSession, root: str, horizon_days: int = 28,
     by_dow = recent.groupBy("ruta_norm", F.dayofweek("dia").alias("dow")).agg(
         F.avg("usos_pagos").alias("pronostico"), F.count(F.lit(1)).alias("semanas_base")
     )
-    future = last.select(
-        "ruta_norm",
-        F.explode(F.sequence(F.date_add("ultimo_dia", 1), F.date_add("ultimo_dia", horizon_days))).alias("dia"),
+    # The coming days begin after the last day of all data, also for routes that stopped earlier.
+    ahead = last.withColumn("hoy", F.max("ultimo_dia").over(Window.partitionBy()))
+    future = ahead.select(
+        "ruta_norm", F.explode(F.sequence(F.date_add("hoy", 1), F.date_add("hoy", horizon_days))).alias("dia")
     ).withColumn("dow", F.dayofweek("dia"))
     return future.join(by_dow, on=["ruta_norm", "dow"], how="left").select(
         "ruta_norm", "dia", "pronostico", F.coalesce("semanas_base", F.lit(0)).cast("long").alias("semanas_base")

@@ -19,6 +19,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from lakeplan.sources.versions import committed_versions
+
 
 class KeyedTable:
     def __init__(self, spark: SparkSession, root: str, key: Sequence[str], schema: StructType, buckets: int = 16):
@@ -31,15 +33,17 @@ class KeyedTable:
     def bucket_of(self) -> F.Column:
         return F.pmod(F.xxhash64(*[F.col(k) for k in self.key]), F.lit(self.buckets)).cast("int")
 
+    def _stored(self, more: str) -> StructType:
+        """The schema with the columns that folder names hold."""
+        return StructType([*self.schema.fields, *StructType.fromDDL(more).fields])
+
     def read(self, before: int | None = None, buckets: DataFrame | None = None) -> DataFrame:
         """The current rows (optionally as of before batch ``before``, only some buckets)."""
-        empty = self.spark.createDataFrame([], self.schema).withColumn("bucket", F.lit(0).cast("int"))
-        try:
-            df = self.spark.read.option("basePath", self.root).parquet(f"{self.root}/v=*")
-        except Exception:
-            return empty
-        if before is not None:
-            df = df.filter(F.col("v") < F.lit(before))
+        versions = [v for v in committed_versions(self.spark, self.root) if before is None or v < before]
+        if not versions:
+            return self.spark.createDataFrame([], self._stored("bucket int"))
+        folders = [f"{self.root}/v={v}" for v in versions]
+        df = self.spark.read.schema(self._stored("bucket int, v long")).option("basePath", self.root).parquet(*folders)
         if buckets is not None:
             df = df.join(F.broadcast(buckets), on="bucket", how="left_semi")
         newest = df.select("v", "bucket").distinct().groupBy("bucket").agg(F.max("v").alias("v"))
@@ -71,7 +75,7 @@ class KeyedTable:
         stored = self.read(before=batch_id, buckets=touched)
         merged = _latest(stored.withColumn("_src", F.lit(0)).unionByName(incoming.withColumn("_src", F.lit(1))), self.key, [*order, "_src"])
         self._write(merged.drop("_src"), batch_id)
-        written = self.spark.read.parquet(f"{self.root}/v={batch_id}")
+        written = self.spark.read.schema(self._stored("bucket int")).parquet(f"{self.root}/v={batch_id}")
         new_rows = written.select(*cols).exceptAll(stored.select(*cols))
         replaced = stored.join(new_rows.select(*self.key), on=self.key, how="left_semi")
         return new_rows.select(*cols), replaced.select(*cols)

@@ -2,7 +2,7 @@
 
 A snapshot table is a folder of versions ``v=<n>``.  Publishing writes a
 whole new version in one Spark job; readers take the greatest version that
-holds data.  Spark moves task output into place only at job commit, so a
+was written completely, also if it holds no rows.  Spark moves task output into place only at job commit, so a
 failed or half-finished publish leaves no readable version behind and
 readers keep seeing the previous one: the overwrite is atomic for them.
 
@@ -19,6 +19,8 @@ import time
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lakeplan.sources.versions import committed_versions
+
 
 def publish_snapshot(df: DataFrame, table_root: str, version: int | None = None) -> int:
     """Write ``df`` as a new version of the snapshot table and return its number."""
@@ -29,9 +31,10 @@ def publish_snapshot(df: DataFrame, table_root: str, version: int | None = None)
 
 def read_snapshot(spark: SparkSession, table_root: str) -> DataFrame:
     """The newest published version of a snapshot table."""
-    all_versions = spark.read.parquet(table_root)
-    newest = all_versions.agg(F.max("v")).first()[0]
-    return all_versions.filter(F.col("v") == F.lit(newest)).drop("v")
+    versions = committed_versions(spark, table_root)
+    if not versions:
+        raise FileNotFoundError(f"no published version under {table_root}")
+    return spark.read.parquet(f"{table_root.rstrip('/')}/v={versions[-1]}")
 
 
 def append_batch(df: DataFrame, table_root: str, batch_id: str) -> str:

@@ -79,6 +79,11 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return df
 
 
+def read_whole_table(spark: SparkSession, root: str, name: str) -> DataFrame:
+    """Read input table ``name`` with every column that its files hold."""
+    return spark.read.parquet(table_path(root, name))
+
+
 def stream_table(spark: SparkSession, root: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Read input table ``name`` as a stream of landed Parquet files, with its declared schema.
 

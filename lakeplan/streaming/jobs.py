@@ -138,9 +138,10 @@ def stream_daily_usage_lateness(
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         marked = batch.withColumn("retraso_segundos", delay)
-        late = marked.filter(F.col("retraso_segundos") > max_delay_days * 86400)
+        is_late = F.col("cargado_en") > F.col("fecha") + F.make_dt_interval(F.lit(max_delay_days))
+        late = marked.filter(is_late)
         late.write.mode("overwrite").parquet(f"{quarantine}/batch={batch_id}")
-        accepted = marked.filter(~(F.col("retraso_segundos") > max_delay_days * 86400)).drop("retraso_segundos")
+        accepted = marked.filter(~is_late).drop("retraso_segundos")
         new_rows, replaced = latest.upsert(accepted, batch_id, ["cargado_en"])
 
         def contribution(df: DataFrame, sign: int) -> DataFrame:

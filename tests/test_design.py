@@ -10,7 +10,7 @@ from lakeplan.sources.tables import TABLE_SCHEMAS
 STAMP = "20250101_000000"
 
 
-def golden(spark, models=("caso_base",)):
+def golden(spark, models=("demo_transito",)):
     """Dictionary sheets of the golden model (two tables, five columns, two edges)."""
     tables, columns, edges = [], [], []
     for m in models:
@@ -80,8 +80,8 @@ def test_golden_design(spark):
     }
     bronze = design.bronze_objects(tn)
     assert rows(bronze, "bronze_objeto", "llave_trazabilidad", "modo_ingesta") == [
-        ("bronze_rutas", "caso_base::Rutas", "snapshot"),
-        ("bronze_usos", "caso_base::Usos", "snapshot"),
+        ("bronze_rutas", "demo_transito::Rutas", "snapshot"),
+        ("bronze_usos", "demo_transito::Usos", "snapshot"),
     ]
 
 
