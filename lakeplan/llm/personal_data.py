@@ -220,7 +220,10 @@ def _examples(text: str) -> Iterator[tuple[list[str], dict[tuple[int, int], int]
 def train(docs: DataFrame, sample_rows: int = SAMPLE_ROWS, rounds: int = 4) -> SpanField:
     """Fit the random field on at most ``sample_rows`` texts with digits or @, chosen by a hash."""
     hinted = docs.select("text").filter(F.col("text").rlike("[0-9@]"))
-    sample = hinted.orderBy(F.xxhash64("text"), "text").limit(sample_rows)
+    # Only hashes are sorted; at most sample_rows of them are broadcast.
+    hashed = hinted.withColumn("_hash", F.xxhash64("text"))
+    picked = hashed.select("_hash").orderBy("_hash").limit(sample_rows).distinct()
+    sample = hashed.join(F.broadcast(picked), "_hash").dropDuplicates(["_hash"]).select("text")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
