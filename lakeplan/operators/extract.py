@@ -216,3 +216,29 @@ def measure_header_counts(lines: DataFrame) -> DataFrame:
         .groupBy(*MODEL_KEY)
         .agg(F.count(F.lit(1)).alias("encabezados"))
     )
+
+
+def extract_data_sources(files: DataFrame, connectors=rules.SOURCE_CONNECTORS) -> DataFrame:
+    """The distinct sources that the query of every non-technical table opens.
+
+    A source is a connector's name, an opening parenthesis and a double-quoted
+    text (``origen``), perhaps followed by a second one (``base``).  Comment
+    lines do not count.  A table without a source gives one row of nulls.
+    """
+    quoted = r'"[^"]*+(?:""[^"]*+)*+"'
+    names = "|".join(name.replace(".", r"\.") for name in connectors)
+    call = F.lit(rf"(?<![\p{{L}}\p{{N}}_])({names})\s*\(\s*({quoted})(?:\s*,\s*({quoted}))?")
+    code = F.regexp_replace("text", r"(?U)(^|\r|\n)[^\S\r\n]*//[^\r\n]*", "$1")
+
+    def unquoted(c: Column) -> Column:
+        return F.when(c != "", F.replace(c.substr(F.lit(2), F.length(c) - 2), F.lit('""'), F.lit('"')))
+
+    found = F.arrays_zip(*[F.regexp_extract_all(code, call, F.lit(group)) for group in (1, 2, 3)])
+    return (
+        files.filter(_is_table_file())
+        .select(*MODEL_KEY, table_name("file_name").alias("tabla"), F.inline_outer(found))
+        .toDF(*MODEL_KEY, "tabla", "conector", "origen", "base")
+        .filter(~is_technical_table("tabla"))
+        .withColumns({"origen": unquoted(F.col("origen")), "base": unquoted(F.col("base"))})
+        .distinct()
+    )

@@ -3,9 +3,8 @@
 Features are built with built-in expressions from the table name: the
 keyword rule's label and one token per keyword the name contains.  They are
 hashed into a sparse vector and fed to a multinomial logistic regression,
-whose training aggregates gradients across executors.  (Column names and
-types, and name trigrams, were tried and lowered held-out accuracy: the
-split is by name, so they mostly memorise names.)
+whose training aggregates gradients across executors.  Column names and types
+are left out: they differ little between the classes.
 """
 
 from __future__ import annotations
@@ -14,7 +13,7 @@ from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import HashingTF, IndexToString, StringIndexer
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lakeplan.functions.labels import table_class
@@ -51,9 +50,19 @@ def with_features(tables: DataFrame) -> DataFrame:
     return tables.withColumn("tokens", name_tokens(F.col("tabla")))
 
 
-def holdout_flag(seed: int, fraction: float = 0.2) -> Column:
-    """Deterministic split by table name: all rows of a name fall on the same side."""
-    return F.pmod(F.xxhash64(F.lit(seed), name_key(F.col("tabla"))), F.lit(1000)) < F.lit(int(fraction * 1000))
+def name_folds(tables: DataFrame, seed: int, folds: int = 5) -> DataFrame:
+    """Every distinct table name with one of ``folds`` seeded folds of equal size, give or take one name.
+
+    Names are numbered in order of a seeded hash: within slices of the hash, and
+    from there on by the sizes of the slices before, so no task holds all names.
+    """
+    order = F.xxhash64(F.lit(seed), "name")
+    names = tables.select(name_key("tabla").alias("name")).distinct().withColumn("slice", F.shiftrightunsigned(order, 54))
+    before = Window.orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)
+    sizes = names.groupBy("slice").agg(F.count("*").alias("n"))
+    starts = sizes.select("slice", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("start"))
+    place = F.row_number().over(Window.partitionBy("slice").orderBy(order, "name"))
+    return names.withColumn("place", place).join(starts, "slice").select("name", ((F.col("start") + F.col("place")) % folds).cast("int").alias("fold"))
 
 
 def train(labeled: DataFrame, seed: int, num_features: int = 1 << 16) -> PipelineModel:

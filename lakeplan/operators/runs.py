@@ -90,6 +90,21 @@ def detect_changes(models: DataFrame, state: DataFrame, folders: DataFrame) -> D
     return out.select(*MODEL_KEY, F.col("chosen_rank").cast("int").alias("chosen_rank"), action.alias("action"))
 
 
+def sign_decomposed(changes: DataFrame, models: DataFrame, folders: DataFrame) -> DataFrame:
+    """Turn ``stale`` into ``reuse_backfill`` where the chosen decomposition is at least as new as the model.
+
+    That is the state after a refresh has catalogued those models.
+    """
+    fresh = (
+        models.join(chosen_folders(folders), on=MODEL_KEY)
+        .filter(F.coalesce("version_mtime_ns", "folder_mtime_ns") >= F.col("pbix_mtime_ns"))
+        .select(*MODEL_KEY, F.lit(True).alias("_fresh"))
+        .distinct()
+    )
+    signed = F.when((F.col("action") == "stale") & F.col("_fresh"), F.lit("reuse_backfill")).otherwise(F.col("action"))
+    return changes.join(fresh, on=MODEL_KEY, how="left").withColumn("action", signed).drop("_fresh")
+
+
 def next_state(models: DataFrame, changes: DataFrame, state: DataFrame, run_ts) -> DataFrame:
     """The next version of extraction signatures.
 

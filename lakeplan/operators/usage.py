@@ -48,6 +48,16 @@ def monthly_by_operator(with_version: DataFrame) -> DataFrame:
     )
 
 
+def monthly_by_class(with_version: DataFrame) -> DataFrame:
+    """Per month and service class valid at boarding time: records, paid boardings, routes."""
+    service = F.when(F.col("update_id").isNull(), F.lit("SIN_VERSION")).otherwise(F.col("clase_servicio"))
+    return with_version.groupBy(F.trunc("fecha", "month").alias("mes"), service.alias("clase_servicio")).agg(
+        F.count(F.lit(1)).alias("registros"),
+        F.sum("usos_pagos").alias("usos_pagos"),
+        F.count_distinct("ruta_norm").alias("rutas"),
+    )
+
+
 def late_arrival_profile(usage: DataFrame, threshold_seconds: int = 2 * 86400) -> DataFrame:
     """Per route: how many records arrive later than the threshold after their event time."""
     delay = F.timestamp_diff("SECOND", F.col("fecha"), F.col("cargado_en"))

@@ -1,8 +1,8 @@
 """Jobs over the landed model files: parse, classify and check every model at once.
 
 Each job takes the folder holding the input tables and returns a DataFrame.
-The parse shares one deduplicating shuffle of whole files; identical
-sub-plans used by several outputs are reused by Spark's exchange reuse.
+Jobs with one output parse lazily; jobs with several call ``parse_once`` first,
+so that the landed files are read a single time.
 """
 
 from __future__ import annotations
@@ -10,7 +10,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lakeplan import rules
 from lakeplan.operators import catalog, extract, quality
+from lakeplan.session import stage, work_dir
+from lakeplan.sources.datasets import new_run_id, read_version, write_versions
 from lakeplan.sources.tables import read_table
 
 MODEL_KEY = ["area_id", "pbix_source"]
@@ -25,21 +28,32 @@ class Corpus:
         self.model_files = read_table(spark, root, "model_files")
         self.files = extract.distinct_files(self.model_files)
         self.lines = extract.to_lines(self.files)
+        self._parsed: dict[str, DataFrame] = {}
+
+    def parse_once(self) -> Corpus:
+        """Read the landed files once: store them without copies, and what each parser finds in them."""
+        self.files = stage(self.files, "model_files")
+        self.lines = extract.to_lines(self.files)
+        self._parsed = {name: stage(getattr(self, name)(), name) for name in ("tables", "columns", "measures", "edges")}
+        return self
+
+    def _get(self, name: str, build) -> DataFrame:
+        return self._parsed[name] if name in self._parsed else build()
 
     def models(self) -> DataFrame:
         return self.files.select(*MODEL_KEY).distinct()
 
     def tables(self) -> DataFrame:
-        return extract.extract_tables(self.files)
+        return self._get("tables", lambda: extract.extract_tables(self.files))
 
     def columns(self) -> DataFrame:
-        return extract.extract_columns(self.lines)
+        return self._get("columns", lambda: extract.extract_columns(self.lines))
 
     def measures(self) -> DataFrame:
-        return extract.extract_measures(self.lines)
+        return self._get("measures", lambda: extract.extract_measures(self.lines))
 
     def edges(self) -> DataFrame:
-        return extract.extract_relationships(self.lines)
+        return self._get("edges", lambda: extract.extract_relationships(self.lines))
 
     def classified_tables(self) -> DataFrame:
         return catalog.classify_tables(self.tables())
@@ -169,11 +183,19 @@ def area_catalog_overview(spark: SparkSession, root: str) -> DataFrame:
 
 
 def export_model_dictionary(spark: SparkSession, root: str, out_root: str | None = None, run_id: str | None = None) -> DataFrame:
-    """Rows per model and dictionary sheet; optionally writes the five sheets as one version."""
-    c = Corpus(spark, root)
+    """Write the five dictionary sheets of every model as one version; rows per model and sheet.
+
+    Without ``out_root`` they go to a fresh folder in the shared work area.
+    """
+    c = Corpus(spark, root).parse_once()
+    out_root = out_root or work_dir(spark, "model_dictionary")
+    run_id = run_id or new_run_id()
     sheets = c.sheets()
-    if out_root is not None:
-        from lakeplan.sources.datasets import write_versions
+    write_versions({name.lower(): sheet for name, sheet in sheets.items()}, out_root, run_id)
+    written = {name: read_version(spark, out_root, name.lower(), run_id) for name in sheets}
+    return catalog.sheet_sizes(c.models(), written)
+
 
-        write_versions({k.lower(): v for k, v in sheets.items()}, out_root, run_id or "manual")
-    return catalog.sheet_sizes(c.models(), sheets)
+def table_data_sources(spark: SparkSession, root: str, connectors=rules.SOURCE_CONNECTORS) -> DataFrame:
+    """The source systems that each model table is loaded from."""
+    return extract.extract_data_sources(Corpus(spark, root).files, connectors)

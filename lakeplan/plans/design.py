@@ -2,8 +2,10 @@
 
 The chain is consolidation -> normalisation -> canonical model -> keys,
 partitioning, history and Bronze specification, all lazy DataFrames.
-``design_run`` writes every stage of one run under a single run id and the
-package manifest last.
+Jobs that make a dictionary or a piece of the design write it as a new version
+under ``out_root`` (default: a fresh folder in the shared work area) and return
+what was written.  ``design_run`` writes every stage of one run under a single
+run id and the package manifest last.
 """
 
 from __future__ import annotations
@@ -13,7 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeplan.operators import design, dictionary, quality
-from lakeplan.session import stage
+from lakeplan.session import stage, work_dir
+from lakeplan.sources.datasets import new_run_id, publish, read_version, write_csv, write_version
 from lakeplan.sources.tables import read_table
 
 SHEET_TABLES = {
@@ -98,20 +101,31 @@ class Dictionaries:
     def profile(self) -> DataFrame:
         return self._get('profile', lambda: design.attribute_profile(self.attributes()))
 
+    def summary(self) -> DataFrame:
+        return design.summarize(self.selected_models(), self.entities(), self.attributes(), self.edges())
+
 
 def live_dictionaries(spark: SparkSession, root: str) -> DataFrame:
     """Every stored workbook with whether its model is listed and whether it is the newest."""
     return Dictionaries(spark, root).live()
 
 
-def consolidate_dictionaries(spark: SparkSession, root: str) -> DataFrame:
-    """The consolidated column sheet of the newest workbook of every live model."""
-    return Dictionaries(spark, root).consolidated("columnas")
+def consolidate_dictionaries(spark: SparkSession, root: str, out_root: str | None = None, run_id: str | None = None) -> DataFrame:
+    """Write the consolidated sheets of the newest workbook of every live model; the column sheet.
 
+    The glossary of those models and the workbooks of unlisted models are written too.
+    """
+    d = Dictionaries(spark, root)
+    sheets = {f"consolidado_{name}": d.consolidated(name) for name in ("columnas", "tablas", "medidas", "relaciones")}
+    more = {"glosario": _glossary_of(d.selected_models()), "diccionarios_huerfanos": dictionary.orphan_workbooks(d.live())}
+    return publish(sheets | more, out_root or work_dir(spark, "consolidated"), run_id)
 
-def normalize_dictionary(spark: SparkSession, root: str) -> DataFrame:
-    """The consolidated column sheet with canonical names and types."""
-    return Dictionaries(spark, root).columnas()
+
+def normalize_dictionary(spark: SparkSession, root: str, out_root: str | None = None, run_id: str | None = None) -> DataFrame:
+    """Write the consolidated sheets with canonical names and types; the column sheet."""
+    d = Dictionaries(spark, root)
+    sheets = {f"normalizado_{name}": getattr(d, name)() for name in ("columnas", "tablas", "medidas", "relaciones")}
+    return publish(sheets, out_root or work_dir(spark, "normalized"), run_id)
 
 
 def identifier_collisions(spark: SparkSession, root: str) -> DataFrame:
@@ -146,9 +160,11 @@ def build_entities(spark: SparkSession, root: str) -> DataFrame:
     return Dictionaries(spark, root).entities()
 
 
-def build_canonical_model(spark: SparkSession, root: str) -> DataFrame:
-    """Canonical attributes with key-candidate flags."""
-    return Dictionaries(spark, root).attributes()
+def build_canonical_model(spark: SparkSession, root: str, out_root: str | None = None, run_id: str | None = None) -> DataFrame:
+    """Write the canonical model (attributes, entities, relationships, summary); the attributes with key-candidate flags."""
+    d = Dictionaries(spark, root)
+    model = {"atributos": d.attributes(), "entidades": d.entities(), "relaciones_canon": d.edges(), "resumen": d.summary()}
+    return publish(model, out_root or work_dir(spark, "canonical_model"), run_id)
 
 
 def build_canonical_relationships(spark: SparkSession, root: str) -> DataFrame:
@@ -158,8 +174,7 @@ def build_canonical_relationships(spark: SparkSession, root: str) -> DataFrame:
 
 def summarize_canonical_model(spark: SparkSession, root: str) -> DataFrame:
     """Per area: entities, attributes, relationships, facts and dimensions."""
-    d = Dictionaries(spark, root)
-    return design.summarize(d.selected_models(), d.entities(), d.attributes(), d.edges())
+    return Dictionaries(spark, root).summary()
 
 
 def infer_primary_keys(spark: SparkSession, root: str) -> DataFrame:
@@ -172,22 +187,27 @@ def infer_foreign_keys(spark: SparkSession, root: str) -> DataFrame:
     return Dictionaries(spark, root).fks()
 
 
-def infer_keys(spark: SparkSession, root: str) -> DataFrame:
-    """Canonical attributes flagged as guessed primary or foreign keys."""
+def infer_keys(spark: SparkSession, root: str, out_root: str | None = None, run_id: str | None = None) -> DataFrame:
+    """Write the guessed keys; the canonical attributes flagged as primary or foreign keys."""
     d = Dictionaries(spark, root)
-    return design.flag_keys(d.attributes(), d.pks(), d.fks())
+    attributes, pks = stage(d.attributes(), "attributes"), stage(d.pks(), "primary_keys")
+    fks = stage(design.infer_foreign_keys(d.edges(), pks), "foreign_keys")
+    keys = {"atributos_modelo": design.flag_keys(attributes, pks, fks), "claves_primarias": pks, "claves_foraneas": fks}
+    return publish(keys, out_root or work_dir(spark, "keys"), run_id)
 
 
-def recommend_partitioning(spark: SparkSession, root: str) -> DataFrame:
-    """Time partitioning advice for every entity."""
+def recommend_partitioning(spark: SparkSession, root: str, out_root: str | None = None, run_id: str | None = None) -> DataFrame:
+    """Write time partitioning advice for every entity."""
     d = Dictionaries(spark, root)
-    return design.recommend_partitioning(d.entities(), d.profile())
+    advice = design.recommend_partitioning(d.entities(), d.profile())
+    return publish({"particionado": advice}, out_root or work_dir(spark, "partitioning"), run_id)
 
 
-def recommend_history(spark: SparkSession, root: str) -> DataFrame:
-    """History policy advice for every entity."""
+def recommend_history(spark: SparkSession, root: str, out_root: str | None = None, run_id: str | None = None) -> DataFrame:
+    """Write history policy advice for every entity."""
     d = Dictionaries(spark, root)
-    return design.recommend_history(d.entities(), d.profile())
+    advice = design.recommend_history(d.entities(), d.profile())
+    return publish({"historizacion": advice}, out_root or work_dir(spark, "history"), run_id)
 
 
 def bronze_objects(spark: SparkSession, root: str) -> DataFrame:
@@ -195,9 +215,14 @@ def bronze_objects(spark: SparkSession, root: str) -> DataFrame:
     return design.bronze_objects(Dictionaries(spark, root).tablas())
 
 
-def generate_bronze_spec(spark: SparkSession, root: str) -> DataFrame:
-    """Bronze fields of every object."""
-    return design.bronze_columns(Dictionaries(spark, root).columnas())
+def generate_bronze_spec(spark: SparkSession, root: str, out_root: str | None = None, run_id: str | None = None) -> DataFrame:
+    """Write the Bronze specification (objects, and fields also as CSV); the fields of every object."""
+    d = Dictionaries(spark, root)
+    out_root, run_id = out_root or work_dir(spark, "bronze_spec"), run_id or new_run_id()
+    spec = {"bronze_columnas": design.bronze_columns(d.columnas()), "bronze_objetos": design.bronze_objects(d.tablas())}
+    fields = publish(spec, out_root, run_id)
+    write_csv(fields, f"{out_root.rstrip('/')}/bronze_csv/run_id={run_id}")
+    return fields
 
 
 def table_design_overview(spark: SparkSession, root: str) -> DataFrame:
@@ -264,8 +289,6 @@ def design_run(spark: SparkSession, root: str, run_id: str, out_root: str) -> Da
     back from what was written, and the package manifest, which lists the
     stages of this run only, is written last.
     """
-    from lakeplan.sources.datasets import read_version, write_csv, write_version
-
     d = Dictionaries(spark, root)
     d.freeze()
     outputs = design_outputs(d)
@@ -283,7 +306,7 @@ def design_run(spark: SparkSession, root: str, run_id: str, out_root: str) -> Da
         "glosario": _glossary_of(d.selected_models()),
         "diccionarios_huerfanos": dictionary.orphan_workbooks(d.live()),
         "atributos_modelo": design.flag_keys(d.attributes(), d.pks(), d.fks()),
-        "resumen": design.summarize(d.selected_models(), d.entities(), d.attributes(), d.edges()),
+        "resumen": d.summary(),
     }
     for name, df in extra.items():
         write_version(df, out_root, name, run_id)
@@ -332,6 +355,4 @@ def _glossary_of(models: DataFrame) -> DataFrame:
 
 def design_run_end_to_end(spark: SparkSession, root: str, run_id: str = "design_run", out_root: str | None = None) -> DataFrame:
     """Row counts per area and stage of one complete, versioned design run."""
-    from lakeplan.session import work_dir
-
     return design_run(spark, root, run_id, out_root or work_dir(spark, "design"))

@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 import json
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeplan.operators import learn
 from lakeplan.plans.corpus import Corpus
-from lakeplan.session import work_dir
+from lakeplan.session import stage, work_dir
 from lakeplan.sources.tables import read_table
 
 WB_KEY = ["area_id", "pbix_source", "workbook_stamp", "tabla"]
@@ -23,41 +24,37 @@ def training_rows(spark: SparkSession, root: str) -> DataFrame:
     return learn.with_features(tables.select(*WB_KEY, label.alias("label_text")))
 
 
-def predict_table_class(spark: SparkSession, root: str, seed: int = 42, out_root: str | None = None) -> DataFrame:
+def predict_table_class(
+    spark: SparkSession, root: str, seed: int = 42, folds: int = 5, out_root: str | None = None
+) -> DataFrame:
     """Class (HECHO, DIMENSION, OTRO) and confidence for every extracted table.
 
-    Trains on 80% of the distinct stored table names (seeded split), reports
-    accuracy on the held-out 20% next to the majority-class baseline, and
-    stores the fitted model with its seed and metrics under ``out_root``.
+    The distinct names of labelled tables are dealt into ``folds``.  Each fold is
+    predicted by a model that learned from the others, so no table's class comes
+    from a label of its own name; tables of other names go to the first model.
+    The models are stored under ``out_root`` with their seed, the accuracy over
+    the held-out rows of all folds, and that of the most frequent class.
     """
     out_root = out_root or work_dir(spark, "table_class_model")
-    rows = training_rows(spark, root).withColumn("holdout", learn.holdout_flag(seed))
-    train = rows.filter(~F.col("holdout"))
-    test = rows.filter(F.col("holdout"))
-    model = learn.train(train, seed)
-    scored = learn.predict(model, test)
-    metrics = scored.agg(
-        F.count(F.lit(1)).alias("n"),
-        F.avg((F.col("clase") == F.col("label_text")).cast("double")).alias("accuracy"),
-    ).first()
-    majority = train.groupBy("label_text").count().orderBy(F.desc("count"), "label_text").first()
-    baseline = (
-        test.select(F.avg((F.col("label_text") == F.lit(majority["label_text"] if majority else "")).cast("double"))).first()[0]
-        if majority
-        else None
-    )
-    model.write().overwrite().save(f"{out_root}/model")
-    report = {
-        "seed": seed,
-        "held_out_rows": metrics["n"],
-        "accuracy": metrics["accuracy"],
-        "majority_class": majority["label_text"] if majority else None,
-        "majority_accuracy": baseline,
-    }
+    labelled = training_rows(spark, root).withColumn("name", learn.name_key("tabla"))
+    names = stage(learn.name_folds(labelled, seed, folds), "name_folds")
+    labelled = stage(labelled.join(names, "name"), "labelled_tables")
+    extracted = learn.with_features(Corpus(spark, root).tables()).withColumn("name", learn.name_key("tabla"))
+    extracted = stage(extracted.join(names, "name", "left").withColumn("fold", F.coalesce("fold", F.lit(0))), "extracted_tables")
+
+    held_out, predicted = [], []
+    for fold in range(folds):
+        mine = F.col("fold") == fold
+        model = learn.train(labelled.filter(~mine), seed)
+        model.write().overwrite().save(f"{out_root}/model/fold={fold}")
+        held_out.append(learn.predict(model, labelled.filter(mine)).select("label_text", "clase"))
+        predicted.append(learn.predict(model, extracted.filter(mine)).select(*MODEL_KEY, "clase", "confianza"))
+
+    right = F.avg((F.col("clase") == F.col("label_text")).cast("double"))
+    scored = reduce(DataFrame.unionByName, held_out).agg(F.count("*"), right, *[F.count_if(F.col("label_text") == c) for c in learn.CLASSES]).first()
+    report = {"seed": seed, "held_out_rows": scored[0], "accuracy": scored[1], "majority_accuracy": max(scored[2:]) / max(scored[0], 1)}
     spark.createDataFrame([(json.dumps(report),)], "value string").write.mode("overwrite").text(f"{out_root}/metrics")
-
-    features = learn.with_features(Corpus(spark, root).tables())
-    return learn.predict(model, features).select(*MODEL_KEY, "clase", "confianza")
+    return reduce(DataFrame.unionByName, predicted)
 
 
 def read_metrics(spark: SparkSession, out_root: str) -> dict:

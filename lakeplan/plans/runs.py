@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from lakeplan.operators import runs
 from lakeplan.plans.corpus import Corpus
 from lakeplan.session import stage, work_dir
-from lakeplan.sources.datasets import write_version, write_versions
+from lakeplan.sources.datasets import new_run_id, publish, write_version, write_versions
 from lakeplan.sources.tables import read_table
 
 MODEL_KEY = ["area_id", "pbix_source"]
@@ -33,12 +33,15 @@ def detect_model_changes(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def update_extract_state(spark: SparkSession, root: str, run_ts: str = "2026-07-01 00:00:00") -> DataFrame:
-    """The next version of the stored extraction signatures."""
+def update_extract_state(
+    spark: SparkSession, root: str, run_ts: str = "2026-07-01 00:00:00", out_root: str | None = None, run_id: str | None = None
+) -> DataFrame:
+    """Write the next version of the stored extraction signatures (default: to a fresh work folder)."""
     models = list_models(spark, root)
     state = read_table(spark, root, "extract_state")
     changes = runs.detect_changes(models, state, read_table(spark, root, "extract_folders"))
-    return runs.next_state(models, changes, state, run_ts)
+    following = runs.next_state(models, changes, state, run_ts)
+    return publish({"extract_state": following}, out_root or work_dir(spark, "extract_state"), run_id)
 
 
 COUNT_NAMES = ["n_tablas", "n_columnas", "n_medidas", "n_relaciones", "encabezados_medida"]
@@ -83,10 +86,6 @@ def run_outcome_summary(spark: SparkSession, root: str) -> DataFrame:
     return runs.run_summary(model_status(spark, root))
 
 
-def _new_run_id() -> str:
-    return _dt.datetime.now(_dt.timezone.utc).strftime("%Y%m%d_%H%M%S_%f")
-
-
 def process_area_models(
     spark: SparkSession, root: str, out_root: str | None = None, run_id: str | None = None
 ) -> DataFrame:
@@ -97,13 +96,13 @@ def process_area_models(
     of the models that catalogued fine, the models still needing decoding,
     the run summary, and, last, the next extraction state.
     """
-    corpus = Corpus(spark, root)
+    corpus = Corpus(spark, root).parse_once()
     models = list_models(spark, root)
     folders = read_table(spark, root, "extract_folders")
     state = read_table(spark, root, "extract_state")
     status = runs.model_status(models, folders, catalog_counts(corpus))
     out_root = out_root or work_dir(spark, "process_area_models")
-    run_id = run_id or _new_run_id()
+    run_id = run_id or new_run_id()
     status = stage(status, "model_status")
     ok = status.filter(F.col("status") == "ok").select(*MODEL_KEY)
     sheets = {name.lower(): df.join(ok, on=MODEL_KEY, how="left_semi") for name, df in corpus.sheets().items()}
@@ -138,21 +137,26 @@ def incremental_catalog_refresh(
 ) -> DataFrame:
     """Redo only models that changed or have no stored dictionary.
 
-    The dictionaries of the reprocessed models are written under
-    ``out_root`` (default: a fresh shared work folder) first (a rerun of the same run id replaces them, so a resumed run never
-    duplicates rows) and the extraction state after them.
+    The dictionaries of the reprocessed models that have tables are written
+    under ``out_root`` (default: a fresh shared work folder) first; a rerun of
+    the same run id replaces them, so a resumed run never duplicates rows.  The
+    extraction state follows.  It signs every model whose decomposition is at
+    least as new as the model, so the next refresh skips those; models that
+    still need decoding stay stale.
     """
     plan = incremental_plan(spark, root)
     out_root = out_root or work_dir(spark, "incremental_refresh")
-    run_id = run_id or _new_run_id()
+    run_id = run_id or new_run_id()
     plan = stage(plan, "refresh_plan")
-    todo = plan.filter(F.col("reprocessed")).select(*MODEL_KEY)
-    corpus = Corpus(spark, root)
+    folders = read_table(spark, root, "extract_folders")
+    decomposed = folders.filter("has_tables_dir").select(*MODEL_KEY)
+    todo = plan.filter(F.col("reprocessed")).select(*MODEL_KEY).join(decomposed, on=MODEL_KEY, how="left_semi")
+    corpus = Corpus(spark, root).parse_once()
     sheets = {name.lower(): df.join(todo, on=MODEL_KEY, how="left_semi") for name, df in corpus.sheets().items()}
     write_versions(sheets, out_root, run_id)
     models = list_models(spark, root)
     state = read_table(spark, root, "extract_state")
-    changes = runs.detect_changes(models, state, read_table(spark, root, "extract_folders"))
+    changes = runs.sign_decomposed(runs.detect_changes(models, state, folders), models, folders)
     run_ts = _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None).isoformat(sep=" ")
     write_version(runs.next_state(models, changes, state, run_ts), out_root, "extract_state", run_id)
     return plan
@@ -168,10 +172,10 @@ def package_silver_manifest(
 ) -> DataFrame:
     """Each area's package manifest of its newest design artifacts.
 
-    With ``out_root`` the manifest is also written as JSON, one file set per
-    area, after everything it lists already exists.
+    The manifest is written as JSON under ``out_root`` (default: a fresh shared
+    work folder), one file set per area, after everything it lists already exists.
     """
     manifest = runs.build_manifest(latest_artifacts(spark, root), generado_en)
-    if out_root is not None:
-        manifest.write.mode("overwrite").partitionBy("area_id").json(f"{out_root.rstrip('/')}/manifest")
+    out_root = out_root or work_dir(spark, "silver_package")
+    manifest.write.mode("overwrite").partitionBy("area_id").json(f"{out_root.rstrip('/')}/manifest")
     return manifest

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from lakeplan.functions.text import strip_ws
 from lakeplan.operators import history, materialize, usage
 from lakeplan.session import stage, work_dir
 from lakeplan.sources import snapshots
@@ -84,6 +85,43 @@ def monthly_usage_by_operator(spark: SparkSession, root: str) -> DataFrame:
     return usage.monthly_by_operator(_with_route_version(spark, root, facts))
 
 
+def route_usage_by_class(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly paid boardings per service class valid when each boarding happened."""
+    facts = latest_usage(spark, root).select("usage_id", "fecha", "ruta", "usos_pagos")
+    return usage.monthly_by_class(_with_route_version(spark, root, facts))
+
+
+def build_silver_usage(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
+    """Carry boardings and route changes through Bronze into a fact table and a route history.
+
+    Under ``out_root`` (default: a fresh folder in the shared work area) this
+    writes every landed row of both inputs, the type 2 history of the routes, the
+    corrected boardings by month, and apart from them, in quarantine, those whose
+    route is unknown.  It returns the boardings of both tables.
+    """
+    out_root = (out_root or work_dir(spark, "silver_usage")).rstrip("/")
+    for name in ("usage_records", "route_updates"):
+        snapshots.publish_snapshot(materialize.land_bronze(read_whole_table(spark, root, name), "transito", name), f"{out_root}/bronze_{name}")
+    snapshots.publish_snapshot(route_scd2(spark, root), f"{out_root}/silver_routes")
+
+    known = read_table(spark, root, "route_updates").select(F.col("ruta").alias("ruta_norm")).distinct().withColumn("_known", F.lit(True))
+    medio = F.upper(strip_ws("medio_pago"))
+    boardings = _with_route_version(spark, root, latest_usage(spark, root)).join(known, "ruta_norm", "left")
+    columns = TABLE_SCHEMAS["usage_records"].fieldNames()
+    boardings = boardings.withColumns({"ruta": F.col("ruta_norm"), "medio_pago": F.when(medio != "", medio)}).select(
+        *columns,
+        F.col("update_id").alias("version_ruta"),
+        F.trunc("fecha", "month").alias("particion"),
+        F.when(F.col("_known"), F.lit("silver")).otherwise(F.lit("cuarentena")).alias("destino"),
+    )
+    boardings = stage(boardings, "boardings")
+    facts, quarantine = f"{out_root}/silver_usage", f"{out_root}/quarantine_usage"
+    materialize.write_partitioned(boardings.filter("destino = 'silver'"), facts, "particion", "usage_id")
+    boardings.filter("destino = 'cuarentena'").write.mode("overwrite").parquet(quarantine)
+    written = spark.read.schema(boardings.schema)
+    return written.parquet(facts).select(*boardings.columns).unionByName(written.parquet(quarantine))
+
+
 def late_arrival_profile(spark: SparkSession, root: str, threshold_days: int = 2) -> DataFrame:
     """Per route: how late records arrive relative to their event time."""
     return usage.late_arrival_profile(_usage(spark, root), threshold_days * 86400)

@@ -8,11 +8,17 @@ half-written one.
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Iterable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
 
+def new_run_id() -> str:
+    """A run id that is also a version stamp: ``yyyyMMdd_HHmmss`` in UTC."""
+    return dt.datetime.now(dt.timezone.utc).strftime("%Y%m%d_%H%M%S")
+
+
 def version_path(root: str, dataset: str, run_id: str) -> str:
     return f"{root.rstrip('/')}/{dataset}/run_id={run_id}"
 
@@ -34,9 +40,21 @@ def write_version(
     return path
 
 
-def write_versions(datasets: Mapping[str, DataFrame], root: str, run_id: str, partition_by=("area_id",)) -> dict[str, str]:
-    """Write several datasets of one stage under one run id."""
-    return {name: write_version(df, root, name, run_id, partition_by) for name, df in datasets.items()}
+def write_versions(datasets: Mapping[str, DataFrame], root: str, run_id: str) -> dict[str, str]:
+    """Write several datasets of one stage under one run id.
+
+    They are not split into folders, so that an empty one still has a file that
+    holds its schema.
+    """
+    return {name: write_version(df, root, name, run_id) for name, df in datasets.items()}
+
+
+def publish(datasets: Mapping[str, DataFrame], root: str, run_id: str | None = None) -> DataFrame:
+    """Write the datasets of one stage as a new version and read the first one back."""
+    run_id = run_id or new_run_id()
+    write_versions(datasets, root, run_id)
+    first, df = next(iter(datasets.items()))
+    return read_version(df.sparkSession, root, first, run_id)
 
 
 def read_version(spark: SparkSession, root: str, dataset: str, run_id: str, schema=None) -> DataFrame:
