@@ -1,8 +1,8 @@
 """Jobs over the landed model files: parse, classify and check every model at once.
 
 Each job takes the folder holding the input tables and returns a DataFrame.
-Jobs with one output parse lazily; jobs with several call ``parse_once`` first,
-so that the landed files are read a single time.
+Reports parse lazily; jobs that write dictionaries call ``parse_once`` first, so
+that the landed files are read a single time.
 """
 
 from __future__ import annotations
