@@ -38,7 +38,8 @@ _SHARES = ("ngram_share", "line_share")
 def _lines(part: Slice, rolling: RollingHash, word_chars: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """By text: lines that hold a word and equal an earlier line, and the word characters in them."""
     breaks = np.flatnonzero(part.data == 0x0A)
-    starts = np.sort(np.concatenate([part.offsets[:-1], breaks + 1]))
+    # Empty texts and closing breaks share their place with the start of the next text.
+    starts = np.unique(np.concatenate([part.offsets[:-1], breaks + 1]))
     doc_ends = part.offsets[1:]
     # A line ends at the next break of its text, or with the text.
     nth = np.searchsorted(breaks, starts)

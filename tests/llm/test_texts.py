@@ -5,9 +5,11 @@ import re
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from lakeplan.llm import bpe, language_model, mixing, personal_data, pu_quality, repetition
+from lakeplan.llm.textbytes import slices
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
@@ -30,6 +32,15 @@ def test_repetition_counts_equal_a_direct_count(docs, no_docs, texts):
     assert repetition.repetition_report(no_docs).count() == 0
 
 
+@pytest.mark.parametrize("before", ["", None, "one line\n", "\n\n"])
+def test_first_line_is_no_repeat_whatever_text_comes_before(before):
+    line = " ".join(f"word{k}" for k in range(60))
+    (part,) = slices(pa.array([before, line, before, line]))
+    found = repetition.measure(part)
+    assert found["n_dup_lines"].tolist() == [0] * 4 and not found["line_share"].any()
+    assert repetition.verdicts(found)[1].tolist() == [False, True, False, True]
+
+
 def test_tokens_equal_those_of_the_tokenizers_library(docs, no_docs, texts):
     from tokenizers import Tokenizer
 
