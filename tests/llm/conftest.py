@@ -15,6 +15,12 @@ def prose(seed: int, words: int) -> list[str]:
     return ["".join(rng.choice(["ba", "ko", "li", "mé", "ru", "sta"]) for _ in range(rng.randint(1, 5))) for _ in range(words)]
 
 
+@pytest.fixture(scope="session")
+def words():
+    """A function that makes up words: ``words(seed, number)``."""
+    return prose
+
+
 @pytest.fixture(scope="session")
 def texts() -> list[tuple]:
     """(id, text, source): copies, near copies, a shared passage, nulls, empty and very long texts, repeated rows."""

@@ -52,6 +52,28 @@ def test_fuzzy_passages_are_found(docs, no_docs):
     assert fuzzy_passages.shared_passages(no_docs).count() == 0
 
 
+def test_passages_reach_their_real_ends(spark, words, monkeypatch):
+    # Made-up words.  Pairs of texts share 20 words; those of the last pair are equal but for their outer words.
+    rows = []
+    for k in range(30):
+        passage = words(600 + k, 20)
+        rows += [(2 * k + d, " ".join(words(700 + 2 * k + d, 30) + passage + words(800 + 2 * k + d, 30))) for d in (0, 1)]
+    rows += [(100 + d, " ".join([f"begin{d}", *words(900, 400), f"end{d}"])) for d in (0, 1)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    for reach in (fuzzy_passages.REACH, 16):
+        monkeypatch.setattr(fuzzy_passages, "REACH", reach)
+        found = {(r["doc_id"], r["source_id"]): r["n_words"] for r in fuzzy_passages.shared_passages(docs).collect()}
+        assert found.pop((101, 100)) == 400
+        assert set(found.values()) == {20} and len(found) == 30
+
+
+def test_chain_is_cut_at_a_gap_that_is_not_worth_it(words):
+    # Made-up words: 22 in common, then 30 others, then a common phrase of five.
+    a, b = ([w.encode() for w in words(1, 22) + words(s, 30) + words(4, 5)] for s in (2, 3))
+    parts = fuzzy_passages.passages(a, b, [2, 9, 52], [2, 9, 52])
+    assert (0, 22) in {p[:2] for p in parts} and all(p[4] == 1 for p in parts)
+
+
 def test_chain_keeps_order_on_both_sides():
     x, y = np.array([0, 50, 100, 150]), np.array([10, 60, 5000, 160])
     assert fuzzy_passages.chains(x, y) == [[0, 1, 3]]
