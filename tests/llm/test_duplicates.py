@@ -52,6 +52,16 @@ def test_fuzzy_passages_are_found(docs, no_docs):
     assert fuzzy_passages.shared_passages(no_docs).count() == 0
 
 
+def test_passage_of_phrases_from_earlier_texts_is_found(spark, words):
+    # Made-up words.  Text 10 puts phrases of five texts together; text 11 shares the result with it.
+    phrases = [words(100 + k, 12) for k in range(5)]
+    rows = [(k, " ".join(words(200 + k, 40) + p + words(300 + k, 40))) for k, p in enumerate(phrases)]
+    passage = [w for p in phrases for w in p]
+    rows += [(k, " ".join(words(400 + k, 50) + passage + words(500 + k, 50))) for k in (10, 11)]
+    found = fuzzy_passages.shared_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert [(r["doc_id"], r["source_id"], r["n_words"], r["identity"]) for r in found] == [(11, 10, 60, 1)]
+
+
 def test_passages_reach_their_real_ends(spark, words, monkeypatch):
     # Made-up words.  Pairs of texts share 20 words; those of the last pair are equal but for their outer words.
     rows = []
