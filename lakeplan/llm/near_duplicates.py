@@ -1,6 +1,7 @@
 """Near-duplicate texts found with ProbMinHash signatures.
 
-A text is a set of shingles of five words, weighted by how often each occurs.
+A text is a set of shingles of five words.  All weigh the same, however often they
+occur, so that signatures follow the similarity that decides in the end.
 Every shingle is a Poisson process whose rate is its weight; each arrival falls
 into a random place of the signature, and the place keeps the shingle that
 arrived first.  Two signatures agree in a place with the probability Jaccard
@@ -37,8 +38,8 @@ CHUNK = 1000
 _COLUMNS = 4096
 
 
-def shingles(part: Slice, n: int = SHINGLE_WORDS) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Text number, hash and count of every distinct shingle, in order of text; a shorter text is one shingle."""
+def shingles(part: Slice, n: int = SHINGLE_WORDS) -> tuple[np.ndarray, np.ndarray]:
+    """Text number and hash of every distinct shingle, in order of text; a shorter text is one shingle."""
     words = Words(part, RollingHash(part.data))
     whole = np.flatnonzero(words.whole(n))
     doc, keys = words.doc[whole], words.ngrams(n)[whole]
@@ -53,7 +54,7 @@ def shingles(part: Slice, n: int = SHINGLE_WORDS) -> tuple[np.ndarray, np.ndarra
     order = np.lexsort((keys, doc))
     doc, keys = doc[order], keys[order]
     new = np.flatnonzero(np.append(True, (doc[1:] != doc[:-1]) | (keys[1:] != keys[:-1]))) if len(doc) else np.zeros(0, int)
-    return doc[new], keys[new], np.diff(np.append(new, len(doc)))
+    return doc[new], keys[new]
 
 
 def signatures(doc: np.ndarray, keys: np.ndarray, weights: np.ndarray, rows: int, places: int) -> np.ndarray:
@@ -80,7 +81,8 @@ def signatures(doc: np.ndarray, keys: np.ndarray, weights: np.ndarray, rows: int
 def _band_values(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for part in slices(batch.column(2), 4 << 20):
-            found = signatures(*shingles(part), part.rows, BANDS * BAND_ROWS).reshape(part.rows, BANDS, BAND_ROWS)
+            doc, keys = shingles(part)
+            found = signatures(doc, keys, np.ones(len(doc)), part.rows, BANDS * BAND_ROWS).reshape(part.rows, BANDS, BAND_ROWS)
             value = np.tile(np.arange(BANDS, dtype=np.uint64), (part.rows, 1))
             for k in range(BAND_ROWS):
                 value = mix(value * np.uint64(0x9E3779B97F4A7C15) + found[:, :, k])
@@ -118,7 +120,7 @@ def _verify(similarity: float):
         cells, side, content = table["cell"].to_numpy(), table["side"].to_numpy(), table["content"]
         sets: list[np.ndarray] = []
         for part in slices(table["text"]):
-            doc, keys, _ = shingles(part)
+            doc, keys = shingles(part)
             sets += np.split(keys, np.searchsorted(doc, np.arange(1, part.rows)))
         root = np.arange(len(cells))
         for a, b in bounds(cells):

@@ -37,6 +37,13 @@ def test_near_duplicates_have_one_class(docs, no_docs):
     assert near_duplicates.drop_near_duplicates(no_docs).count() == 0
 
 
+def test_repeated_footers_do_not_hide_near_duplicates(spark, words):
+    # Made-up words.  Both texts of a pair have the same shingles; one repeats its footer.
+    rows = [(2 * k + d, " ".join(words(k, 290) + words(100 + k, 10) * n)) for k in range(20) for d, n in ((0, 2), (1, 60))]
+    found = near_duplicates.duplicate_classes(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {(r["doc_id"], r["class_id"]) for r in found} == {(i, i - i % 2) for i, _ in rows}
+
+
 def test_signatures_estimate_probability_jaccard():
     keys = np.arange(1, 401, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15)
     doc = np.repeat([0, 1], 300)
