@@ -123,6 +123,14 @@ def test_trie_probabilities_sum_to_one(spark):
     assert score[9]["n_tokens"] == 3 and all(r["score"] < 0 for r in score.values())
 
 
+def test_context_of_two_words_counts_even_if_seen_once(spark):
+    # Only the word before "b" tells which word follows it.
+    model = language_model.train(spark.createDataFrame([("a b c",), ("d b e",)], "text string"))
+    asked = spark.createDataFrame([(1, "a b c"), (2, "a b e")], "doc_id long, text string")
+    score = {r["doc_id"]: r["score"] for r in language_model.score(asked, model).collect()}
+    assert score[1] > score[2] + 0.1
+
+
 def test_no_training_text(spark, no_docs):
     model = language_model.train(no_docs)
     asked = spark.createDataFrame([(1, "a b"), (2, None)], "doc_id long, text string")
