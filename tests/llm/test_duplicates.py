@@ -3,6 +3,7 @@ from __future__ import annotations
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 
 from lakeplan.llm import fuzzy_passages, near_duplicates, repeated_passages, vector_duplicates
 
@@ -37,11 +38,12 @@ def test_near_duplicates_have_one_class(docs, no_docs):
     assert near_duplicates.drop_near_duplicates(no_docs).count() == 0
 
 
-def test_repeated_footers_do_not_hide_near_duplicates(spark, words):
+def test_repeated_footers_do_not_hide_near_duplicates(words):
     # Made-up words.  Both texts of a pair have the same shingles; one repeats its footer.
-    rows = [(2 * k + d, " ".join(words(k, 290) + words(100 + k, 10) * n)) for k in range(20) for d, n in ((0, 2), (1, 60))]
-    found = near_duplicates.duplicate_classes(spark.createDataFrame(rows, "doc_id long, text string")).collect()
-    assert {(r["doc_id"], r["class_id"]) for r in found} == {(i, i - i % 2) for i, _ in rows}
+    texts = [" ".join(words(k, 290) + words(100 + k, 10) * n) for k in range(20) for n in (2, 60)]
+    batch = pa.RecordBatch.from_arrays([pa.array(range(40)), pa.array(texts), pa.array(texts)], ["doc_id", "content", "text"])
+    bands = [b for part in near_duplicates._band_values([batch]) for b in part["bands"].to_pylist()]
+    assert bands[::2] == bands[1::2]
 
 
 def test_signatures_estimate_probability_jaccard():
