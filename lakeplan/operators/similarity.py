@@ -35,9 +35,7 @@ def exact_jaccard(sets: DataFrame, group: Sequence[str], threshold: float) -> Da
     candidates = (
         pa.join(pb, on=[*group, "element"])
         .filter(F.col("a") < F.col("b"))
-        .filter(
-            (F.least("na", "nb") >= F.lit(threshold) * F.greatest("na", "nb"))
-        )
+        .filter(F.least("na", "nb") >= F.greatest("na", "nb") * F.lit(threshold) - F.lit(1e-9))
         .select(*group, "a", "b", "na", "nb")
         .distinct()
     )

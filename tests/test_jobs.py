@@ -8,9 +8,9 @@ import tempfile
 from collections import defaultdict, deque
 
 import pytest
+from helpers import data_root
 from pyspark.sql import functions as F
 
-from conftest import data_root
 from lakeplan.functions import normalize_identifier
 from lakeplan.operators import materialize
 from lakeplan.plans import analysis, corpus, usage

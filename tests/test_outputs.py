@@ -6,9 +6,8 @@ import datetime as dt
 import os
 
 import pytest
-from helpers import files_df, rows
+from helpers import data_root, files_df, rows
 
-from conftest import data_root
 from lakeplan.operators import extract, learn
 from lakeplan.plans import corpus, design, learning, runs, usage
 from lakeplan.sources.datasets import read_version

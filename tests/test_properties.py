@@ -5,7 +5,8 @@ from __future__ import annotations
 import os
 from collections import Counter, defaultdict
 
-from conftest import data_root
+from helpers import data_root
+
 from lakeplan.operators import extract
 from lakeplan.plans import design, usage
 from lakeplan.sources.tables import read_table

@@ -7,10 +7,9 @@ import shutil
 import tempfile
 
 import pyarrow.parquet as pq
-from helpers import rows
+from helpers import data_root, rows
 from oracle import multiset
 
-from conftest import data_root
 from lakeplan.plans import usage
 from lakeplan.streaming import jobs
 
