@@ -15,6 +15,7 @@ from __future__ import annotations
 import hashlib
 import json
 import os
+import re
 from collections.abc import Iterator
 from functools import lru_cache
 from itertools import chain
@@ -35,9 +36,18 @@ _WHITE = r"\p{White_Space}"
 WORDS = regex.compile(
     rf"'s|'t|'re|'ve|'m|'ll|'d| ?\p{{L}}+| ?\p{{N}}+| ?[^{_WHITE}\p{{L}}\p{{N}}]+|[{_WHITE}]+(?![^{_WHITE}])|[{_WHITE}]+"
 )
+#: A space between two words.  Beside other white space or at an end of the text it can belong to a longer run.
+_SINGLE_SPACE = re.compile(r"(?<=\S) (?=\S)")
 _NEVER = np.iinfo(np.int64).max
 
 
+def split_at_single_spaces(text: str) -> list[str]:
+    """Parts of a text that a tokenizer of this family takes apart, each but the first after one space."""
+    parts = text.split(" ")
+    alone = "" not in parts and list(map(str.strip, parts)) == parts
+    return parts if alone else _SINGLE_SPACE.split(text)
+
+
 def byte_letters() -> dict[str, int]:
     """The letter that stands for each byte in the vocabulary file.
 
@@ -158,8 +168,7 @@ class BytePairCoder:
         runs: list[list[str]] = []  # pieces after a space
         for parts in sections:
             for s in parts[::2]:
-                # Runs of spaces can join other white space, so such texts are cut by the pattern alone.
-                first, *rest = [s] if "  " in s else s.split(" ")
+                first, *rest = split_at_single_spaces(s)
                 plain.append(first)
                 runs.append(rest)
         new = set().union(*runs).difference(self.after_space)

@@ -46,7 +46,7 @@ def test_tokens_equal_those_of_the_tokenizers_library(docs, no_docs, texts):
 
     path = bpe.default_vocabulary()
     library = Tokenizer.from_file(path)
-    odd = ["<|endoftext|>a", "  two  spaces ", "it's\r\n　x", "é\U0001f600\x00"]
+    odd = ["<|endoftext|>a", "  two  spaces ", "it's\r\n　x", "x \xa0 \xa0", "a　 \xa0 b \n", "é\U0001f600\x00"]
     coder = bpe.coder(path)
     for text in [*odd, *(t or "" for _, t, _ in texts)]:
         ids = np.frombuffer(coder.encode([text])[0], "<u4").tolist()
