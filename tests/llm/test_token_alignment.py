@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import os
+import random
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -14,10 +15,12 @@ FILES = [os.path.join(os.environ["TOKENIZER_DIR"], name) for name in ("byte_bpe_
 
 
 def direct(texts: list[str | None]) -> list[dict]:
-    """Groups, links and counts by comparing every byte offset of every text."""
-    aligner = token_alignment.Aligner(*FILES)
-    found = []
-    for a, b, a_bytes, b_bytes in aligner.tokens([t or "" for t in texts]):
+    """Groups, links and counts by walking over the tokens of every whole text."""
+    tools, found = token_alignment.Aligner(*FILES), []
+    for text, a, b in zip(texts, *tools.encode([t or "" for t in texts]), strict=True):
+        a_bytes, b_bytes = ([table[i] for i in ids] for table, ids in zip(tools.token_bytes, (a, b), strict=True))
+        if not text or not b"".join(a_bytes) == b"".join(b_bytes) == b" " + text.encode():
+            a, b, a_bytes, b_bytes = [], [], [], []
         groups, left, right, at_a, at_b = [], [], [], 0, 0
         b_tokens = iter(zip(b, b_bytes, strict=True))
         for token, raw in zip(a, a_bytes, strict=True):
@@ -58,16 +61,26 @@ def test_report_equals_a_direct_alignment(docs, no_docs, texts, spark):
 
 def test_large_groups_are_counted_like_small_ones(monkeypatch):
     rng = np.random.default_rng(1)
-    a, b = rng.integers(0, 9, 200), rng.integers(0, 9, 300)
     cuts = np.array([3, 150, 151, 200]), np.array([2, 180, 299, 300])
-    few = token_alignment.expand_links(a, b, *cuts)
+    part = token_alignment.Aligned(rng.integers(0, 9, 200), rng.integers(0, 9, 300), np.array([150, 200]), np.array([180, 300]), *cuts)
+    few = part.links()
     monkeypatch.setattr(token_alignment, "LISTED_LINKS", 10**9)
-    for x, y in zip(few, token_alignment.expand_links(a, b, *cuts), strict=True):
-        assert (x == y).all()
+    for some, others in zip(few, part.links(), strict=True):
+        assert all((x == y).all() for x, y in zip(some, others, strict=True))
+
+
+def test_words_give_the_tokens_of_whole_texts():
+    tools = token_alignment.Aligner(*FILES)
+    rng = random.Random(2)
+    signs = ["a", "Be", "é", " ", " ", "\n", "\t", "'s", "1", "，", "\u3000", "\u0301", "!", "<s>", "\xa0", "x\n"]
+    texts = ["".join(rng.choice(signs) for _ in range(rng.randint(1, 14))) for _ in range(20_000)]
+    found = tools.align(texts)
+    for ids, ends, whole in zip((found.a, found.b), (found.a_ends, found.b_ends), tools.encode(texts), strict=True):
+        assert [x.tolist() for x in np.split(ids, ends[:-1])] == whole
 
 
 def test_groups_hold_the_ids_of_both_sides_in_order(docs, texts):
-    rows = token_alignment.align_tokens(docs, *FILES).select("doc_id", "groups", "n_a").collect()
+    rows = token_alignment.align_tokens(docs, *FILES).collect()
     wanted = {i: f["groups"] for (i, _, _), f in zip(texts, direct([t for _, t, _ in texts]), strict=True)}
     for row in rows:
         assert [(g["a"], g["b"]) for g in row["groups"]] == wanted[row["doc_id"]]
