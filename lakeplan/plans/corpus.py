@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeplan import rules
-from lakeplan.operators import catalog, extract, quality
+from lakeplan.operators import catalog, column_usage, extract, quality
 from lakeplan.session import stage, work_dir
 from lakeplan.sources.datasets import new_run_id, read_version, write_versions
 from lakeplan.sources.tables import read_table
@@ -199,3 +199,11 @@ def export_model_dictionary(spark: SparkSession, root: str, out_root: str | None
 def table_data_sources(spark: SparkSession, root: str, connectors=rules.SOURCE_CONNECTORS) -> DataFrame:
     """The source systems that each model table is loaded from."""
     return extract.extract_data_sources(Corpus(spark, root).files, connectors)
+
+
+def column_usage_in_models(spark: SparkSession, root: str) -> DataFrame:
+    """How often DAX and relationships use each model column, so that unused ones can stay out of the lakehouse."""
+    c = Corpus(spark, root)
+    c.files = stage(c.files, "model_files")
+    c.lines = extract.to_lines(c.files)
+    return column_usage.column_usage(c.files, stage(c.columns(), "columns"), c.classified_edges())
