@@ -66,3 +66,26 @@ def sheet_sizes(models: DataFrame, sheets: dict[str, DataFrame]) -> DataFrame:
     return grid.join(counts, on=[*MODEL_KEY, "sheet"], how="left").select(
         *MODEL_KEY, "sheet", F.coalesce(F.col("filas"), F.lit(0)).cast("long").alias("filas")
     )
+
+
+#: Where each sheet's fields stand when all sheets are laid out alike; other fields are null.
+SHEET_LAYOUT = {
+    "Tablas": {"tabla": "tabla", "clase": "tipo"},
+    "Columnas": {"tabla": "tabla", "nombre": "columna", "detalle": "tipo", "clase": "tipo_tabla"},
+    "Medidas": {"tabla": "tabla", "nombre": "medida", "detalle": "dax"},
+    "Relaciones": {
+        "tabla": "tabla_origen", "nombre": "columna_origen", "clase": "tipo_relacion",
+        "tabla_destino": "tabla_destino", "columna_destino": "columna_destino",
+    },
+}
+LAYOUT_COLUMNS = ["tabla", "nombre", "detalle", "clase", "tabla_destino", "columna_destino"]
+
+
+def sheet_rows(sheets: dict[str, DataFrame]) -> DataFrame:
+    """The rows of all four sheets in one table, repeats kept."""
+    out = None
+    for sheet, places in SHEET_LAYOUT.items():
+        fields = [F.col(places[c]).alias(c) if c in places else F.lit(None).cast("string").alias(c) for c in LAYOUT_COLUMNS]
+        part = sheets[sheet].select("area_id", "pbix_source", F.lit(sheet).alias("hoja"), *fields)
+        out = part if out is None else out.unionByName(part)
+    return out

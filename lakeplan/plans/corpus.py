@@ -22,10 +22,11 @@ MODEL_KEY = ["area_id", "pbix_source"]
 class Corpus:
     """The parsed corpus of one input folder, built lazily."""
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str | None, model_files: DataFrame | None = None):
+        """Over the landed table under ``root``, or over any rows of that form."""
         self.spark = spark
         self.root = root
-        self.model_files = read_table(spark, root, "model_files")
+        self.model_files = read_table(spark, root, "model_files") if model_files is None else model_files
         self.files = extract.distinct_files(self.model_files)
         self.lines = extract.to_lines(self.files)
         self._parsed: dict[str, DataFrame] = {}
