@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import re
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -98,18 +98,28 @@ def with_month_partition(df: DataFrame, time_col: str, out: str = "particion") -
     return df.withColumn(out, F.trunc(F.col(time_col), "month"))
 
 
-def write_partitioned(df: DataFrame, path: str, partition_col: str, spread_col: str, files_per_partition: int = 8) -> str:
+#: How much time a partition of each granularity of the design holds.
+GRANULARITIES = {"mensual": "month", "trimestral": "quarter"}
+
+
+def partition_day(time_col: str | None, granularity: str | None) -> Column:
+    """The first day of the month or quarter of a column, which may be text; null where it holds no date."""
+    if time_col is None or granularity is None:
+        return F.lit(None).cast("date")
+    return F.trunc(F.col(f"`{time_col}`").try_cast("date"), GRANULARITIES[granularity])
+
+
+def write_partitioned(df: DataFrame, path: str, partition_col: str, keep_others: bool = False) -> str:
     """Write ``df`` partitioned by ``partition_col``.
 
-    Rows are shuffled by (partition, hash bucket of ``spread_col``), so one
-    large month is written by several tasks instead of one, while each task
-    still writes into few partition folders.
+    Spark splits large partitions and joins small ones by their measured size.
+    With ``keep_others`` only partitions that ``df`` has rows of are replaced, and
+    the files of all others stay untouched.
     """
-    bucket = F.pmod(F.xxhash64(F.col(spread_col)), F.lit(files_per_partition))
     (
-        df.repartition(F.col(partition_col), bucket)
+        df.hint("rebalance", partition_col)
         .write.mode("overwrite")
-        .option("maxRecordsPerFile", 5_000_000)
+        .option("partitionOverwriteMode", "dynamic" if keep_others else "static")
         .partitionBy(partition_col)
         .parquet(path)
     )

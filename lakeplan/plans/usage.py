@@ -116,7 +116,7 @@ def build_silver_usage(spark: SparkSession, root: str, out_root: str | None = No
     )
     boardings = stage(boardings, "boardings")
     facts, quarantine = f"{out_root}/silver_usage", f"{out_root}/quarantine_usage"
-    materialize.write_partitioned(boardings.filter("destino = 'silver'"), facts, "particion", "usage_id")
+    materialize.write_partitioned(boardings.filter("destino = 'silver'"), facts, "particion")
     boardings.filter("destino = 'cuarentena'").write.mode("overwrite").parquet(quarantine)
     written = spark.read.schema(boardings.schema)
     return written.parquet(facts).select(*boardings.columns).unionByName(written.parquet(quarantine))
@@ -174,7 +174,7 @@ def partition_usage_monthly(spark: SparkSession, root: str, path: str | None = N
     """Usage records written partitioned by the month of their event time, read back."""
     path = path or work_dir(spark, "usage_by_month")
     df = materialize.with_month_partition(_usage(spark, root), "fecha")
-    materialize.write_partitioned(df, path, "particion", "usage_id")
+    materialize.write_partitioned(df, path, "particion")
     cols = TABLE_SCHEMAS["usage_records"].fieldNames()
     return spark.read.parquet(path).select(*cols, F.col("particion").cast("date").alias("particion"))
 

@@ -12,6 +12,7 @@ import datetime as dt
 from collections.abc import Iterable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def new_run_id() -> str:
@@ -75,3 +76,12 @@ def write_csv(df: DataFrame, path: str) -> str:
         .csv(path)
     )
     return path
+
+
+def written_files(spark: SparkSession, root: str) -> DataFrame:
+    """Every data file below ``root`` with its path from there, its bytes and the time it was written, without reading any."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).option("pathGlobFilter", "part-*").load(root)
+    # Spark may write the root in another form, with or without a scheme, so it is found by its last folder.
+    last = root.rstrip("/").rsplit("/", 1)[-1]
+    path = F.substring_index("path", f"/{last}/", -1)
+    return files.select(path.alias("archivo"), F.col("length").alias("tamano_bytes"), F.col("modificationTime").alias("modificado"))
