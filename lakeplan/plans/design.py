@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from lakeplan.operators import design, dictionary, quality
 from lakeplan.session import stage, work_dir
-from lakeplan.sources.datasets import new_run_id, publish, read_version, write_csv, write_version
+from lakeplan.sources.datasets import new_run_id, publish, read_version, write_csv, write_version, written_files
 from lakeplan.sources.tables import read_table
 
 SHEET_TABLES = {
@@ -30,10 +30,11 @@ SHEET_TABLES = {
 class Dictionaries:
     """Stored dictionary sheets of one input folder and everything derived from them."""
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, sheets: dict[str, DataFrame] | None = None):
+        """Over the stored sheets under ``root``, or over fresh ``sheets`` of the same form."""
         self.spark = spark
         self.root = root
-        self.raw = {k: read_table(spark, root, t) for k, t in SHEET_TABLES.items()}
+        self.raw = sheets or {k: read_table(spark, root, t) for k, t in SHEET_TABLES.items()}
         self.listing = read_table(spark, root, "model_listing")
         self._frozen: dict[str, DataFrame] = {}
 
@@ -279,21 +280,31 @@ def design_outputs(d: Dictionaries) -> dict[str, DataFrame]:
     }
 
 
-def design_run(spark: SparkSession, root: str, run_id: str, out_root: str) -> DataFrame:
-    """Run consolidation through the Bronze specification as one versioned run.
-
-    Every stage is written under ``out_root/<stage>/run_id=<run_id>``
-    (rerunning a run id replaces that run only), together with the other
-    consolidated and normalised sheets, the orphan workbook report, flagged
-    key attributes and the Bronze fields as CSV.  Row counts are then read
-    back from what was written, and the package manifest, which lists the
-    stages of this run only, is written last.
+def write_manifest(spark: SparkSession, out_root: str, run_id: str, complete: bool) -> None:
+    """The manifest of a run: every file that it wrote, with bytes and time; none while the run is not complete."""
+    out_root = out_root.rstrip("/")
+    files = written_files(spark, out_root).filter(F.col("archivo").contains(f"/run_id={run_id}/") & ~F.col("archivo").startswith("manifest/"))
+    item = F.struct("archivo", "tamano_bytes", F.date_format("modificado", "yyyy-MM-dd'T'HH:mm:ss.SSS").alias("modificado"))
+    manifest = files.filter(F.lit(complete)).agg(
+        F.lit(run_id).alias("run_id"),
+        F.lit(complete).alias("completo"),
+        F.count(F.lit(1)).alias("total_artefactos"),
+        F.sort_array(F.collect_list(item)).alias("artefactos"),
+    )
+    manifest.write.mode("overwrite").json(f"{out_root}/manifest/run_id={run_id}")
+
+
+def write_design(d: Dictionaries, run_id: str, out_root: str) -> dict[str, DataFrame]:
+    """Write every stage of a design under one run id, and the manifest last; the main stages.
+
+    Each is written as ``out_root/<stage>/run_id=<run_id>``; rerunning a run id
+    replaces that run only.  While it runs, its manifest says that it is not
+    complete.
     """
-    d = Dictionaries(spark, root)
-    d.freeze()
+    spark = d.spark
+    write_version(d.selected_models(), out_root, "modelos", run_id)
+    write_manifest(spark, out_root, run_id, complete=False)
     outputs = design_outputs(d)
-    for step, df in outputs.items():
-        write_version(df, out_root, step, run_id)
     extra = {
         "consolidado_tablas": d.tablas().select("area_id", "pbix_source", *dictionary.SHEET_COLUMNS["tablas"]),
         "consolidado_medidas": d.medidas().select("area_id", "pbix_source", *dictionary.SHEET_COLUMNS["medidas"]),
@@ -308,41 +319,32 @@ def design_run(spark: SparkSession, root: str, run_id: str, out_root: str) -> Da
         "atributos_modelo": design.flag_keys(d.attributes(), d.pks(), d.fks()),
         "resumen": d.summary(),
     }
-    for name, df in extra.items():
+    for name, df in (outputs | extra).items():
         write_version(df, out_root, name, run_id)
     write_csv(read_version(spark, out_root, "bronze_columnas", run_id), f"{out_root.rstrip('/')}/bronze_csv/run_id={run_id}")
+    write_manifest(spark, out_root, run_id, complete=True)
+    return outputs
+
 
+def design_run(spark: SparkSession, root: str, run_id: str, out_root: str) -> DataFrame:
+    """Run consolidation through the Bronze specification as one versioned run; the rows of each stage by area."""
+    d = Dictionaries(spark, root)
+    d.freeze()
+    outputs = write_design(d, run_id, out_root)
     areas = d.selected_models().select("area_id").distinct()
     counts = None
-    for i, step in enumerate(STAGES):
-        c = (
-            outputs[step]
-            .groupBy("area_id")
-            .agg(F.count(F.lit(1)).alias("filas"))
-            .withColumn("etapa", F.lit(step))
-            .withColumn("orden", F.lit(i))
-        )
+    for step in outputs:
+        written = read_version(spark, out_root, step, run_id)
+        c = written.groupBy("area_id").agg(F.count(F.lit(1)).alias("filas")).withColumn("etapa", F.lit(step))
         counts = c if counts is None else counts.unionByName(c)
-    grid = areas.select("area_id", F.explode(F.array(*[F.struct(F.lit(i).alias("orden"), F.lit(s).alias("etapa")) for i, s in enumerate(STAGES)])).alias("s")).select("area_id", "s.orden", "s.etapa")
-    result = grid.join(counts, on=["area_id", "etapa", "orden"], how="left").select(
+    grid = areas.select("area_id", F.explode(F.array(*map(F.lit, STAGES))).alias("etapa"))
+    result = grid.join(counts, on=["area_id", "etapa"], how="left").select(
         "area_id",
         F.lit(run_id).alias("run_id"),
         "etapa",
         F.coalesce(F.col("filas"), F.lit(0)).cast("long").alias("filas"),
     )
     result = stage(result, "design_counts")
-    manifest = result.groupBy("area_id", "run_id").agg(
-        F.count(F.lit(1)).alias("total_artefactos"),
-        F.sort_array(
-            F.collect_list(
-                F.struct(
-                    F.concat(F.col("etapa"), F.lit("/run_id="), F.col("run_id")).alias("archivo"),
-                    F.col("filas").alias("filas"),
-                )
-            )
-        ).alias("artefactos"),
-    )
-    manifest.write.mode("overwrite").json(f"{out_root.rstrip('/')}/manifest/run_id={run_id}")
     d.release()
     return result
 
