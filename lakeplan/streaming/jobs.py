@@ -1,17 +1,26 @@
-"""Streaming jobs: usage upserts, route history, daily counts with lateness, model catalog counts."""
+"""Streaming jobs: usage upserts, route history, daily counts with lateness, model catalog counts.
+
+Every micro-batch appends its rows to a plain Parquet table, as a folder of its own
+that is replaced when the batch is replayed.  So a restart neither loses nor
+repeats rows, and the arrival order does not matter: the current state is the
+latest row of each key, taken when the table is read.  The history of routes is
+kept in Spark's own keyed state instead, since one late update restates all
+versions of its route.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
 
 from lakeplan.operators import extract, history
 from lakeplan.operators.usage import route_norm
 from lakeplan.session import work_dir
-from lakeplan.sources.keyed_table import KeyedTable
+from lakeplan.sources.snapshots import append_batch, read_appended
 from lakeplan.sources.tables import TABLE_SCHEMAS, stream_table
 
 USAGE = TABLE_SCHEMAS["usage_records"]
@@ -19,7 +28,7 @@ ROUTES = TABLE_SCHEMAS["route_updates"]
 ROUTE_TRACKED = ["nombre_ruta", "clase_servicio", "concesionario", "estado"]
 
 
-def run_until_done(stream: DataFrame, handler: Callable[[DataFrame, int], None], checkpoint: str) -> None:
+def run_until_done(stream: DataFrame, handler: Callable[[DataFrame, int], None], checkpoint: str, mode: str = "append") -> None:
     """Process everything available now in micro-batches, then stop.
 
     ``availableNow`` keeps the batch limits of the source (for example
@@ -28,6 +37,7 @@ def run_until_done(stream: DataFrame, handler: Callable[[DataFrame, int], None],
     """
     query = (
         stream.writeStream.foreachBatch(handler)
+        .outputMode(mode)
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()
@@ -35,86 +45,90 @@ def run_until_done(stream: DataFrame, handler: Callable[[DataFrame, int], None],
     query.awaitTermination()
 
 
-def _dirs(spark: SparkSession, name: str, out_root: str | None) -> tuple[str, str]:
-    base = out_root or work_dir(spark, name)
-    return f"{base}/table", f"{base}/_checkpoint"
-
-
 # usage upserts ------------------------------------------------------------
 
-def usage_current_table(spark: SparkSession, path: str) -> KeyedTable:
-    return KeyedTable(spark, path, ["usage_id"], USAGE)
-
-
 def stream_usage_upsert(
     spark: SparkSession, root: str, out_root: str | None = None, max_files_per_trigger: int | None = None
 ) -> DataFrame:
     """Keep the current usage table (latest load per usage_id) from a stream of records.
 
-    A replayed row or an older correction arriving late never replaces a
-    newer one: each batch keeps, per key, the greatest ``cargado_en`` among
-    stored and incoming rows.
+    A replayed row or an older correction arriving late never replaces a newer one.
     """
-    table_path, checkpoint = _dirs(spark, "stream_usage_upsert", out_root)
-    table = usage_current_table(spark, table_path)
+    base = out_root or work_dir(spark, "stream_usage_upsert")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        table.upsert(batch, batch_id, ["cargado_en"])
+        append_batch(history.latest_per_key(batch, ["usage_id"], ["cargado_en"]), f"{base}/table", str(batch_id))
 
-    run_until_done(stream_table(spark, root, "usage_records", max_files_per_trigger), handle, checkpoint)
-    return table.current()
+    run_until_done(stream_table(spark, root, "usage_records", max_files_per_trigger), handle, f"{base}/_checkpoint")
+    return history.latest_per_key(read_appended(spark, f"{base}/table", USAGE), ["usage_id"], ["cargado_en"])
 
 
 # route history ------------------------------------------------------------
 
+VERSIONS = T.StructType(
+    [T.StructField("ruta", T.StringType()), T.StructField("update_id", T.LongType())]
+    + [T.StructField(c, T.StringType()) for c in ROUTE_TRACKED]
+    + [
+        T.StructField("valid_from", T.TimestampNTZType()),
+        T.StructField("valid_to", T.TimestampNTZType()),
+        T.StructField("is_current", T.BooleanType()),
+    ]
+)
+
+
+class RouteHistory(StatefulProcessor):
+    """Holds every update of a route, and restates all its versions when one arrives."""
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        kept = ["actualizado_en", *ROUTE_TRACKED]
+        self.updates = handle.getMapState("updates", "update_id long", T.StructType([ROUTES[c] for c in kept]))
+
+    def handleInputRows(self, key, rows: Iterator[Row], timerValues) -> Iterator[Row]:
+        for r in rows:
+            self.updates.updateValue((r["update_id"],), (r["actualizado_en"], *(r[c] for c in ROUTE_TRACKED)))
+        versions = []
+        for (at, *values), (update_id,) in sorted(((tuple(v), tuple(k)) for k, v in self.updates.iterator()), key=lambda u: (u[0][0], u[1])):
+            if not versions or versions[-1][1] != values:
+                versions.append((update_id, values, at))
+        ends = [at for _, _, at in versions[1:]] + [None]
+        version = Row(*VERSIONS.fieldNames())
+        for k, ((update_id, values, at), end) in enumerate(zip(versions, ends, strict=True), 1):
+            yield version(*key, update_id, *values, at, end, k == len(versions))
+
+    def close(self) -> None:
+        pass
+
+
 def stream_route_history(
     spark: SparkSession, root: str, out_root: str | None = None, max_files_per_trigger: int | None = None
 ) -> DataFrame:
     """Keep the type 2 history of every route current from its change feed.
 
-    Each batch stores its feed rows, then recomputes the history of the
-    routes it touched from their whole stored feed, so an update older than
-    the current version restates the affected intervals.
+    The updates of each route lie in Spark's keyed state.  A batch appends the whole
+    history of the routes it touched, so an update older than the current version
+    restates the affected intervals; readers take each route's newest history.
     """
     base = out_root or work_dir(spark, "stream_route_history")
-    feed = KeyedTable(spark, f"{base}/feed", ["update_id"], ROUTES)
-    hist_schema = T.StructType(
-        [T.StructField("ruta", T.StringType()), T.StructField("update_id", T.LongType())]
-        + [T.StructField(c, T.StringType()) for c in ROUTE_TRACKED]
-        + [
-            T.StructField("valid_from", T.TimestampNTZType()),
-            T.StructField("valid_to", T.TimestampNTZType()),
-            T.StructField("is_current", T.BooleanType()),
-        ]
-    )
-    hist = KeyedTable(spark, f"{base}/history", ["ruta"], hist_schema)
+    setting, store = "spark.sql.streaming.stateStore.providerClass", "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, store)  # the store that keyed state needs
+    try:
+        feed = stream_table(spark, root, "route_updates", max_files_per_trigger)
+        versions = feed.groupBy("ruta").transformWithState(RouteHistory(), VERSIONS, "Update", "None")
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        feed.upsert(batch, batch_id, ["actualizado_en"])
-        routes = batch.select("ruta").distinct()
-        all_feed = feed.read().drop("bucket").join(routes, on="ruta", how="left_semi")
-        versions = history.scd2(
-            all_feed, ["ruta"], ["actualizado_en", "update_id"], ROUTE_TRACKED, "actualizado_en"
-        ).select(*hist_schema.fieldNames())
-        hist.replace_keys(versions, routes, batch_id)
+        def handle(batch: DataFrame, batch_id: int) -> None:
+            append_batch(batch.withColumn("_batch", F.lit(batch_id)), f"{base}/history", str(batch_id))
 
-    run_until_done(stream_table(spark, root, "route_updates", max_files_per_trigger), handle, f"{base}/_checkpoint")
-    return hist.current()
+        run_until_done(versions, handle, f"{base}/_checkpoint", "update")
+    finally:
+        spark.conf.set(setting, before)
+    stored = read_appended(spark, f"{base}/history", T.StructType([*VERSIONS.fields, T.StructField("_batch", T.IntegerType())]))
+    newest = stored.groupBy("ruta").agg(F.max("_batch").alias("_batch"))
+    return stored.join(newest, ["ruta", "_batch"], "left_semi").select(*VERSIONS.fieldNames())
 
 
 # daily usage with lateness ----------------------------------------------------
 
-DAILY_SCHEMA = T.StructType(
-    [
-        T.StructField("dia", T.DateType()),
-        T.StructField("ruta_norm", T.StringType()),
-        T.StructField("registros", T.LongType()),
-        T.StructField("usos_suma", T.LongType()),
-        T.StructField("usos_no_nulos", T.LongType()),
-    ]
-)
-
-
 def stream_daily_usage_lateness(
     spark: SparkSession,
     root: str,
@@ -125,57 +139,57 @@ def stream_daily_usage_lateness(
     """Daily paid boardings per route from a stream, with late records quarantined.
 
     Records loaded more than ``max_delay_days`` after their event go to a
-    quarantine table with their delay and are never counted.  Accepted
-    records are upserted per usage_id (latest load wins); the daily table is
-    then adjusted by deltas: each new current row adds itself and each row
-    it replaced is subtracted, so a batch costs its own size.
+    quarantine table with their delay and are never counted.  Of accepted records the
+    latest load of each usage_id counts.
     """
     base = out_root or work_dir(spark, "stream_daily_usage")
-    latest = usage_current_table(spark, f"{base}/latest")
-    daily = KeyedTable(spark, f"{base}/daily", ["dia", "ruta_norm"], DAILY_SCHEMA)
-    quarantine = f"{base}/quarantine"
+    used = ["usage_id", "fecha", "ruta", "usos_pagos", "cargado_en"]
     delay = F.timestamp_diff("SECOND", F.col("fecha"), F.col("cargado_en"))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        marked = batch.withColumn("retraso_segundos", delay)
         is_late = F.col("cargado_en") > F.col("fecha") + F.make_dt_interval(F.lit(max_delay_days))
-        late = marked.filter(is_late)
-        late.write.mode("overwrite").parquet(f"{quarantine}/batch={batch_id}")
-        accepted = marked.filter(~is_late).drop("retraso_segundos")
-        new_rows, replaced = latest.upsert(accepted, batch_id, ["cargado_en"])
-
-        def contribution(df: DataFrame, sign: int) -> DataFrame:
-            return df.select(
-                F.to_date("fecha").alias("dia"),
-                route_norm().alias("ruta_norm"),
-                F.lit(sign).cast("long").alias("registros"),
-                (F.coalesce(F.col("usos_pagos"), F.lit(0)) * sign).cast("long").alias("usos_suma"),
-                (F.col("usos_pagos").isNotNull().cast("long") * sign).alias("usos_no_nulos"),
-            )
-
-        deltas = contribution(new_rows, 1).unionByName(contribution(replaced, -1))
-        daily.add(deltas, batch_id, ["registros", "usos_suma", "usos_no_nulos"])
+        append_batch(batch.filter(is_late).withColumn("retraso_segundos", delay), f"{base}/quarantine", str(batch_id))
+        accepted = history.latest_per_key(batch.filter(~is_late).select(*used), ["usage_id"], ["cargado_en"])
+        append_batch(accepted, f"{base}/accepted", str(batch_id))
 
     run_until_done(stream_table(spark, root, "usage_records", max_files_per_trigger), handle, f"{base}/_checkpoint")
-    return daily.current().filter(F.col("registros") > 0).select(
-        "dia",
-        "ruta_norm",
-        "registros",
-        F.when(F.col("usos_no_nulos") > 0, F.col("usos_suma")).alias("usos_pagos"),
+    accepted = read_appended(spark, f"{base}/accepted", T.StructType([USAGE[c] for c in used]))
+    current = history.latest_per_key(accepted, ["usage_id"], ["cargado_en"])
+    return current.groupBy(F.to_date("fecha").alias("dia"), route_norm().alias("ruta_norm")).agg(
+        F.count(F.lit(1)).alias("registros"), F.sum("usos_pagos").alias("usos_pagos")
     )
 
 
 def read_quarantine(spark: SparkSession, out_root: str) -> DataFrame:
     """Records held back as too late, with their delay in seconds."""
-    return spark.read.option("basePath", f"{out_root}/quarantine").parquet(f"{out_root}/quarantine/batch=*").drop("batch")
+    return read_appended(spark, f"{out_root}/quarantine")
 
 
 # model file catalog ---------------------------------------------------------
 
-CATALOG_SCHEMA = T.StructType(
-    [T.StructField("area_id", T.StringType()), T.StructField("pbix_source", T.StringType())]
-    + [T.StructField(c, T.LongType()) for c in ("archivos", "n_tablas", "n_columnas", "n_medidas", "n_relaciones")]
-)
+FILE_COUNTS = ["n_tablas", "n_columnas", "n_medidas", "n_relaciones"]
+
+
+def file_counts(model_files: DataFrame) -> DataFrame:
+    """What each distinct model file adds to its model's catalogue."""
+    files = extract.distinct_files(model_files)
+    lines = extract.to_lines(files)
+    # Parsers give rows by model, so each file takes its own identity for a model's name.
+    own = F.to_json(F.struct(*extract.FILE_KEY))
+    files, lines = (df.withColumn("pbix_source", own) for df in (files.withColumn("_model", F.col("pbix_source")), lines))
+    parts = {
+        "n_tablas": extract.extract_tables(files),
+        "n_columnas": extract.extract_columns(lines),
+        "n_medidas": extract.extract_measures(lines),
+        "n_relaciones": extract.extract_relationships(lines),
+    }
+    found = None
+    for name, df in parts.items():
+        part = df.select("pbix_source", F.lit(name).alias("what"))
+        found = part if found is None else found.unionByName(part)
+    counts = found.groupBy("pbix_source").agg(*(F.count_if(F.col("what") == n).alias(n) for n in parts))
+    named = files.select("area_id", F.col("_model").alias("modelo"), "kind", "file_name", "pbix_source")
+    return named.join(counts, "pbix_source", "left").na.fill(0, FILE_COUNTS).drop("pbix_source")
 
 
 def stream_model_file_catalog(
@@ -183,36 +197,17 @@ def stream_model_file_catalog(
 ) -> DataFrame:
     """Per-model catalogue counts kept current as decomposed model files land.
 
-    Landed copies are dropped by streaming deduplication on the file
-    identity (its state lives in the stream checkpoint).  Every count is a
-    sum over files, so each batch parses only its new files and adds their
-    counts to the stored per-model totals.
+    Every count is a sum over files, so each batch parses only its new files and
+    appends what each adds.  A file that lands again counts once.
     """
     base = out_root or work_dir(spark, "stream_model_catalog")
-    counts = KeyedTable(spark, f"{base}/catalog", ["area_id", "pbix_source"], CATALOG_SCHEMA)
-    key = extract.FILE_KEY
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        files = extract.distinct_files(batch)
-        lines = extract.to_lines(files)
-
-        def per_model(df: DataFrame, name: str) -> DataFrame:
-            return df.groupBy("area_id", "pbix_source").agg(F.count(F.lit(1)).alias(name))
-
-        parts = [
-            per_model(files, "archivos"),
-            per_model(extract.extract_tables(files), "n_tablas"),
-            per_model(extract.extract_columns(lines), "n_columnas"),
-            per_model(extract.extract_measures(lines), "n_medidas"),
-            per_model(extract.extract_relationships(lines), "n_relaciones"),
-        ]
-        deltas = files.select("area_id", "pbix_source").distinct()
-        for p in parts:
-            deltas = deltas.join(p, on=["area_id", "pbix_source"], how="left")
-        deltas = deltas.na.fill(0)
-        counts.add(deltas, batch_id, ["archivos", "n_tablas", "n_columnas", "n_medidas", "n_relaciones"])
-
-    stream = stream_table(spark, root, "model_files", max_files_per_trigger).dropDuplicates(key)
-    run_until_done(stream, handle, f"{base}/_checkpoint")
-    return counts.current()
+        append_batch(file_counts(batch), f"{base}/files", str(batch_id))
 
+    run_until_done(stream_table(spark, root, "model_files", max_files_per_trigger), handle, f"{base}/_checkpoint")
+    schema = "area_id string, modelo string, kind string, file_name string, " + ", ".join(f"{c} long" for c in FILE_COUNTS)
+    files = read_appended(spark, f"{base}/files", schema).distinct()
+    return files.groupBy("area_id", F.col("modelo").alias("pbix_source")).agg(
+        F.count(F.lit(1)).alias("archivos"), *(F.sum(c).alias(c) for c in FILE_COUNTS)
+    )

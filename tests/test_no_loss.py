@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from lakeplan.operators import graph, similarity
 from lakeplan.plans import usage
-from lakeplan.sources import keyed_table, snapshots
+from lakeplan.sources import snapshots
 
 
 @pytest.fixture()
@@ -41,19 +41,23 @@ def test_empty_snapshot_replaces_the_one_before(spark, tmp_path):
 
 
 def test_failed_read_is_not_an_empty_table(spark, tmp_path, monkeypatch):
-    table = keyed_table.KeyedTable(spark, str(tmp_path / "t"), ["k"], spark.range(0).selectExpr("id as k", "id as at").schema)
-    assert table.current().count() == 0
-    table.upsert(spark.range(5).selectExpr("id as k", "0L as at"), 0, ["at"])
+    root = str(tmp_path / "t")
+    snapshots.publish_snapshot(spark.range(5), root, 1)
 
     def fail(*_):
         raise OSError("storage is away")
 
     with monkeypatch.context() as m:
-        m.setattr(keyed_table, "committed_versions", fail)
+        m.setattr(snapshots, "committed_versions", fail)
         with pytest.raises(OSError):
-            table.upsert(spark.range(9, 10).selectExpr("id as k", "1L as at"), 1, ["at"])
-    table.upsert(spark.range(9, 10).selectExpr("id as k", "1L as at"), 1, ["at"])
-    assert {r["k"] for r in table.current().collect()} == {0, 1, 2, 3, 4, 9}
+            snapshots.read_snapshot(spark, root)
+    assert snapshots.read_snapshot(spark, root).count() == 5
+
+
+def test_a_replayed_batch_replaces_itself_only(spark, tmp_path):
+    for batch in ("0", "1", "1"):
+        snapshots.append_batch(spark.range(3), str(tmp_path), batch)
+    assert snapshots.read_appended(spark, str(tmp_path)).count() == 6
 
 
 def test_landing_keeps_extra_columns(spark, records):

@@ -49,11 +49,16 @@ def test_usage_upsert_survives_restart_and_any_order(spark):
     assert multiset(got.select(*expected.columns).collect()) == multiset(expected.collect())
 
 
-def test_route_history_restates_out_of_order_updates(spark):
+def test_route_history_restates_out_of_order_updates_after_a_restart(spark):
     src = os.path.join(data_root(), "sf0.001")
-    landing = tempfile.mkdtemp(prefix="landing-")
-    land("route_updates", src, landing, parts=4, order_by="actualizado_en", reverse=True)
-    got = jobs.stream_route_history(spark, landing, out_root=tempfile.mkdtemp(prefix="hist-"), max_files_per_trigger=1)
+    staged = land("route_updates", src, tempfile.mkdtemp(prefix="staged-"), parts=4, order_by="actualizado_en", reverse=True)
+    landing, out = tempfile.mkdtemp(prefix="landing-"), tempfile.mkdtemp(prefix="hist-")
+    folder = os.path.join(landing, "route_updates.parquet")
+    os.makedirs(folder)
+    for files in (staged[:2], staged[2:]):
+        for p in files:
+            shutil.copy2(p, folder)
+        got = jobs.stream_route_history(spark, landing, out_root=out, max_files_per_trigger=1)
     expected = usage.route_scd2(spark, src)
     assert multiset(got.select(*expected.columns).collect()) == multiset(expected.collect())
 
