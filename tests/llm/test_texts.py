@@ -131,6 +131,39 @@ def test_context_of_two_words_counts_even_if_seen_once(spark):
     assert score[1] > score[2] + 0.1
 
 
+@pytest.mark.parametrize("least", [1, 2])
+def test_scores_equal_a_direct_model(spark, words, monkeypatch, least):
+    monkeypatch.setattr(language_model, "MIN_COUNT", least)
+    monkeypatch.setattr(language_model, "SHARD_ROWS", 40)
+    texts = [" ".join(w[:2] for w in words(k, 30 + k)) for k in range(20)]
+    runs = [[w.lower() for w in WORD.findall(t)] + [None] for t in texts]
+    counts = [Counter(tuple(r[i : i + n]) for r in runs for i in range(len(r) - n + 1)) for n in (1, 2, 3)]
+    for shorter, longer in zip(counts, counts[1:], strict=False):
+        for ngram in [g for g, c in longer.items() if c < least or g[:-1] not in shorter]:
+            del longer[ngram]
+    tokens = sum(counts[0].values())
+
+    def direct(run: list) -> float:
+        total = 0.0
+        for i in range(len(run)):
+            p = (counts[0][(run[i],)] + 0.1) / (tokens + 0.1 * (len(counts[0]) + 1))
+            for n in (1, 2):
+                context = tuple(run[max(0, i - n) : i])
+                after = [c for g, c in counts[n].items() if g[:-1] == context]
+                if len(context) == n and after:
+                    held = counts[n - 1][context]
+                    p = p * (1 - (sum(after) - 0.75 * len(after)) / held) + max(0, counts[n][(*context, run[i])] - 0.75) / held
+            total += np.log10(p)
+        return total
+
+    model = language_model.train(spark.createDataFrame([(t,) for t in texts], "text string"))
+    asked = [*texts[:5], "ba ko zz ko ba li", "ko ko ko ba", ""]
+    rows = spark.createDataFrame(list(enumerate(asked)), "doc_id long, text string")
+    for row in language_model.score(rows, model).collect():
+        run = WORD.findall(asked[row["doc_id"]].lower()) + [None]
+        assert row["score"] == pytest.approx(direct(run), abs=0.001 * len(run))
+
+
 def test_no_training_text(spark, no_docs):
     model = language_model.train(no_docs)
     asked = spark.createDataFrame([(1, "a b"), (2, None)], "doc_id long, text string")
