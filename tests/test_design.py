@@ -10,21 +10,26 @@ from lakeplan.sources.tables import TABLE_SCHEMAS
 STAMP = "20250101_000000"
 
 
-def golden(spark, models=("demo_transito",)):
-    """Dictionary sheets of the golden model (two tables, five columns, two edges)."""
+def orchard(spark, models=("huerta",)):
+    """Dictionary sheets of an orchard: harvests by plot, plots with a season, and a note table without columns."""
     tables, columns, edges = [], [], []
     for m in models:
-        tables += [("A", m, STAMP, "Usos", "HECHO"), ("A", m, STAMP, "Rutas", "DIMENSION")]
+        tables += [("A", m, STAMP, t, c) for t, c in (("Cosecha Fruta", "hecho"), ("Parcela", " Dimension "), ("Avisos", "OTRO"))]
         columns += [
-            ("A", m, STAMP, "Usos", "fecha", "dateTime", "HECHO"),
-            ("A", m, STAMP, "Usos", "RUTA", "string", "HECHO"),
-            ("A", m, STAMP, "Usos", "USOSPAGOS", "int64", "HECHO"),
-            ("A", m, STAMP, "Rutas", "RUTA", "string", "DIMENSION"),
-            ("A", m, STAMP, "Rutas", "TIPO_SERVICIO", "string", "DIMENSION"),
+            ("A", m, STAMP, *c)
+            for c in (
+                ("Cosecha Fruta", "Kilos", "Decimal Number", "hecho"),
+                ("Cosecha Fruta", "Parcela ID", "int64", "hecho"),
+                ("Cosecha Fruta", "Periodo", "text", "hecho"),
+                ("Parcela", "Parcela_Id", "int64", None),
+                ("Parcela", "Inicio Riego", "date", None),
+                ("Parcela", "Riego", "true/false", None),
+                ("Parcela", "", "string", None),
+            )
         ]
         edges += [
-            ("A", m, STAMP, "Usos", "RUTA", "Rutas", "RUTA", "negocio"),
-            ("A", m, STAMP, "Usos", "fecha", "LocalDateTable_1", "Date", "tecnica"),
+            ("A", m, STAMP, "Cosecha Fruta", "Parcela ID", "Parcela", "Parcela_Id", "Negocio"),
+            ("A", m, STAMP, "Parcela", "Riego", "Bombas", "Id", "negocio"),
         ]
     t = spark.createDataFrame(tables, TABLE_SCHEMAS["dict_tables"])
     c = spark.createDataFrame(columns, TABLE_SCHEMAS["dict_columns"])
@@ -37,71 +42,62 @@ def golden(spark, models=("demo_transito",)):
     return tn, cn, rn
 
 
-def test_golden_design(spark):
-    tn, cn, rn = golden(spark)
-    entities = design.build_entities(tn)
+def test_keys_of_an_orchard(spark):
+    _, cn, rn = orchard(spark)
     attrs = design.build_attributes(cn)
-    edges = design.build_relationships(rn)
-    assert rows(attrs, "entidad", "atributo", "tipo_dato_canon", "es_clave_candidata") == [
-        ("rutas", "ruta", "string", False),
-        ("rutas", "tipo_servicio", "string", False),
-        ("usos", "fecha", "timestamp", False),
-        ("usos", "ruta", "string", False),
-        ("usos", "usospagos", "bigint", False),
-    ]
     pks = design.infer_primary_keys(attrs)
     assert rows(pks, "entidad", "pk_atributo", "pk_tipo_dato", "pk_confianza") == [
-        ("rutas", "ruta", "string", "media"),
-        ("usos", "fecha", "timestamp", "media"),
+        ("cosecha_fruta", "parcela_id", "bigint", "alta"),
+        ("parcela", "parcela_id", "bigint", "alta"),
     ]
-    fks = design.infer_foreign_keys(edges, pks)
+    fks = design.infer_foreign_keys(design.build_relationships(rn), pks)
     assert rows(fks, "entidad", "fk_atributo", "referencia_entidad", "referencia_pk", "fk_confianza") == [
-        ("usos", "fecha", "localdatetable_1", None, "media"),
-        ("usos", "ruta", "rutas", "ruta", "alta"),
+        ("cosecha_fruta", "parcela_id", "parcela", "parcela_id", "alta"),
+        ("parcela", "riego", "bombas", None, "media"),
     ]
     flagged = design.flag_keys(attrs, pks, fks)
-    assert flagged.count() == 5
-    assert rows(flagged.filter("es_pk"), "entidad", "atributo") == [("rutas", "ruta"), ("usos", "fecha")]
-    assert rows(flagged.filter("es_fk"), "entidad", "atributo") == [("usos", "fecha"), ("usos", "ruta")]
+    assert flagged.count() == 7
+    assert rows(flagged.filter("es_pk and es_fk"), "entidad", "atributo") == [("cosecha_fruta", "parcela_id")]
+
+
+def test_advice_and_bronze_of_an_orchard(spark):
+    tn, cn, rn = orchard(spark)
+    entities, attrs = design.build_entities(tn), design.build_attributes(cn)
     profile = design.attribute_profile(attrs)
-    part = design.recommend_partitioning(entities, profile)
-    assert rows(part, "entidad", "estrategia", "columna_particion", "granularidad") == [
-        ("rutas", "sin_particion", None, None),
-        ("usos", "particion_tiempo", "fecha", "mensual"),
-    ]
-    hist = design.recommend_history(entities, profile)
-    assert rows(hist, "entidad", "estrategia_historizacion", "campos_relevantes") == [
-        ("rutas", "sin_historizacion", "ruta, tipo_servicio"),
-        ("usos", "append_only", "fecha, ruta, usospagos"),
-    ]
-    summary = design.summarize(tn.select("area_id"), entities, attrs, edges)
+    part = {r["entidad"]: r for r in design.recommend_partitioning(entities, profile).collect()}
+    policy = {r["entidad"]: r for r in design.recommend_history(entities, profile).collect()}
+    found = {
+        e: (part[e]["estrategia"], part[e]["columna_particion"], policy[e]["estrategia_historizacion"], policy[e]["campos_relevantes"]) for e in part
+    }
+    assert found == {
+        "cosecha_fruta": ("particion_tiempo", "periodo", "append_only", "kilos, parcela_id, periodo"),
+        "parcela": ("particion_tiempo_liviana", "inicio_riego", "scd2", "inicio_riego, parcela_id, riego"),
+        "avisos": ("sin_particion", None, "sin_historizacion", None),
+    }
+    summary = design.summarize(tn.select("area_id"), entities, attrs, design.build_relationships(rn))
     assert dict(rows(summary, "metrica", "valor")) == {
-        "entidades": 2, "atributos": 5, "relaciones": 2, "entidades_fact": 1, "entidades_dimension": 1,
+        "entidades": 3, "atributos": 7, "relaciones": 2, "entidades_fact": 1, "entidades_dimension": 1,
     }
-    bronze = design.bronze_objects(tn)
-    assert rows(bronze, "bronze_objeto", "llave_trazabilidad", "modo_ingesta") == [
-        ("bronze_rutas", "demo_transito::Rutas", "snapshot"),
-        ("bronze_usos", "demo_transito::Usos", "snapshot"),
-    ]
+    objects = design.bronze_objects(tn).filter("tabla = 'Cosecha Fruta'")
+    assert rows(objects, "bronze_objeto", "llave_trazabilidad", "modo_ingesta") == [("bronze_cosecha_fruta", "huerta::Cosecha Fruta", "snapshot")]
 
 
 def test_pooled_entities_keep_duplicate_rows(spark):
-    tn, cn, _ = golden(spark, models=("m1", "m2"))
-    entities = design.build_entities(tn)
+    tn, cn, _ = orchard(spark, models=("m1", "m2"))
     profile = design.attribute_profile(design.build_attributes(cn))
-    hist = design.recommend_history(entities, profile).filter("entidad = 'rutas'")
-    assert rows(hist, "campos_relevantes") == [("ruta, ruta, tipo_servicio, tipo_servicio",)] * 2
+    hist = design.recommend_history(design.build_entities(tn), profile).filter("entidad = 'cosecha_fruta'")
+    assert rows(hist, "campos_relevantes") == [("kilos, kilos, parcela_id, parcela_id, periodo, periodo",)] * 2
 
 
 def test_primary_key_priority(spark):
     attrs = spark.createDataFrame(
-        [("A", "ruta", a, "bigint", "int64", "ruta", a, "ruta", a, "m") for a in ("codigo", "ruta_id", "id_ruta")],
+        [("A", "vivero", a, "bigint", "int64", "vivero", a, "vivero", a, "m") for a in ("clave", "vivero_id", "id_vivero")],
         "area_id string, entidad string, atributo string, tipo_dato_canon string, tipo string, tabla string, columna string, tabla_canon string, columna_canon string, pbix_source string",
     )
     from lakeplan.functions import is_key_candidate
 
     attrs = attrs.withColumn("es_clave_candidata", is_key_candidate("atributo"))
-    assert rows(design.infer_primary_keys(attrs), "pk_atributo", "pk_confianza") == [("id_ruta", "alta")]
+    assert rows(design.infer_primary_keys(attrs), "pk_atributo", "pk_confianza") == [("id_vivero", "alta")]
 
 
 def test_partition_and_history_edge_cases(spark):

@@ -1,109 +1,93 @@
-"""Parsers on small hand-written model files, including the golden model."""
+"""Parsers on small model files of an observatory, written for these tests."""
 
 from __future__ import annotations
 
+import pytest
 from helpers import files_df, rows
 
 from lakeplan.operators import catalog, extract
 
+STARS = """table Estrellas
+
+    column 'Brillo medio'
+        dataType: double
+        summarizeBy: none
+    column Nombre
+    column Lejanía = [Paralaje] ^ -1
+        dataType: decimal
+    measure 'Más brillante' =
+            MINX(Estrellas,
+                [Brillo medio])
+        formatString: 0.0
+    measure Cuenta
+        expression: = COUNTROWS(Estrellas)
+        displayFolder: (otros)
+    measure Rota
+        expression: = MAX(Estrellas[Brillo medio]
+"""
+LINKS = """relationship 1
+    fromColumn: Noches.'Estrella vista'
+    toColumn: Estrellas[Nombre]
+relationship 2
+    fromColumn: Noches.Día
+    fromColumn: 'Noches'.Fecha
+    toColumn: LocalDateTable_9f.Date
+relationship 3
+    toColumn: Estrellas.Nombre
+    fromColumn:
+    toColumn: Estrellas.Nombre
+    fromColumn: Cúpula
+    toColumn: 'Mi.Sitio'.'Id'
+"""
+
 
 def parse(spark, files):
     f = extract.distinct_files(files_df(spark, files))
     return f, extract.to_lines(f)
 
 
-def test_tables_drop_technical_and_other_files(spark):
-    f, _ = parse(
-        spark,
-        [("table", n, "") for n in ("Usos.tmdl", "DimRutas.tmdl", "LocalDateTable_123.tmdl", "DateTableTemplate_123.tmdl", "README.txt")],
-    )
-    assert rows(extract.extract_tables(f), "tabla") == [("DimRutas",), ("Usos",)]
-
-
-def test_tables_keep_odd_names_and_empty_files(spark):
-    f, _ = parse(spark, [("table", "_Medidas.tmdl", ""), ("table", "UP.TMDL", "x"), ("table", "x.tmdl.bak", "x"), ("table", "Año Zona.tmdl", "")])
-    assert rows(extract.extract_tables(f), "tabla") == [("Año Zona",), ("_Medidas",)]
-
-
-def test_tables_without_files_give_no_rows(spark):
-    f, _ = parse(spark, [("relationships", "relationships.tmdl", "")])
-    assert extract.extract_tables(f).count() == 0
-
-
-def test_columns_pair_header_with_type(spark):
-    _, lines = parse(spark, [("table", "T.tmdl", "column id\n  dataType: int64\ncolumn descripcion\n  dataType: string\n")])
-    assert rows(extract.extract_columns(lines), "columna", "tipo") == [("descripcion", "string"), ("id", "int64")]
-
-
-def test_columns_header_followed_by_header_is_lost(spark):
-    _, lines = parse(spark, [("table", "T.tmdl", "column id\ncolumn otro\ndataType: string")])
-    assert rows(extract.extract_columns(lines), "columna") == [("otro",)]
-
-
-def test_columns_of_technical_tables_are_skipped(spark):
-    _, lines = parse(spark, [("table", "LocalDateTable_1.tmdl", "column Date\ndataType: dateTime")])
-    assert extract.extract_columns(lines).count() == 0
-
-
-def test_columns_keep_quotes_and_cross_measures(spark):
-    _, lines = parse(spark, [("table", "T.tmdl", "column 'Fecha Alta'\r\n\tdataType: dateTime\r\ncolumn a\r\nmeasure m\r\ndataType: double")])
-    assert rows(extract.extract_columns(lines), "columna", "tipo") == [("'Fecha Alta'", "dateTime"), ("a", "double")]
-
-
-def test_measures_multi_line_and_cleaned(spark):
-    text = "measure Total Monto\n\texpression: = SUM ( Ventas[Monto]\n\t)\n\tformatString: #,0\n"
-    _, lines = parse(spark, [("table", "Ventas.tmdl", text)])
-    assert rows(extract.extract_measures(lines), "medida", "dax") == [("Total Monto", "SUM ( Ventas[Monto] )")]
+@pytest.fixture(scope="module")
+def observatory(spark):
+    files = [("table", n, STARS) for n in ("Estrellas.tmdl", "LocalDateTable_9f.tmdl")]
+    return parse(spark, [*files, ("relationships", "relationships.tmdl", LINKS), files[0]])
 
 
-def test_measures_unclosed_emit_nothing(spark):
-    _, lines = parse(spark, [("table", "V.tmdl", "measure SinCierre\nexpression: = SUM(Ventas[Monto]\nformatString: #,0")])
-    assert extract.extract_measures(lines).count() == 0
-    _, lines = parse(spark, [("table", "V.tmdl", "measure m\nexpression: = SUM(x)")])
-    assert extract.extract_measures(lines).count() == 0
+def test_a_table_is_a_file_name(spark):
+    names = [".Oculta.tmdl", "_Medidas.tmdl", "Órbita 2.tmdl", "LocalDateTableX.tmdl", "DateTableTemplate.tmdl", "A.TMDL", "B.tmdl.old", "C.tmdl.tmdl"]
+    f, _ = parse(spark, [("table", n, "") for n in names] + [("relationships", "D.tmdl", "")])
+    assert rows(extract.extract_tables(f), "tabla") == [(".Oculta",), ("C",), ("_Medidas",), ("Órbita 2",)]
 
 
-def test_measures_inline_and_unbalanced(spark):
-    _, lines = parse(spark, [("table", "V.tmdl", "measure m = SUM(x)\nformatString: (0)")])
-    assert rows(extract.extract_measures(lines), "medida", "dax") == [("m = SUM(x)", "")]
-    _, lines = parse(spark, [("table", "V.tmdl", "measure m\nIF(\nSUM(x)\n, 1)")])
-    assert rows(extract.extract_measures(lines), "dax") == [("IF( SUM(x)",)]
+def test_columns_take_the_type_that_follows_them(observatory):
+    # A column without a type is lost, and technical tables have no columns.
+    got = rows(extract.extract_columns(observatory[1]), "tabla", "columna", "tipo")
+    assert got == [("Estrellas", "'Brillo medio'", "double"), ("Estrellas", "Lejanía = [Paralaje] ^ -1", "decimal")]
 
 
-def test_measures_of_technical_tables_are_kept(spark):
-    _, lines = parse(spark, [("table", "LocalDateTable_1.tmdl", "measure m\nexpression: = COUNT(x\n)")])
-    assert rows(extract.extract_measures(lines), "tabla") == [("LocalDateTable_1",)]
+def test_a_measure_can_give_a_column_its_type(spark):
+    _, lines = parse(spark, [("table", "T.tmdl", "\tcolumn masa\r\n\tmeasure m\r\n\t\tdataType: int64 dataType: x\r\n")])
+    assert rows(extract.extract_columns(lines), "columna", "tipo") == [("masa", "int64")]
 
 
-def test_relationships_quotes_brackets_and_no_dot(spark):
-    text = (
-        "relationship a\n\tfromColumn: 'Tabla Uno'[Id]\n\ttoColumn: DimRuta.IdRuta\n"
-        "relationship b\n\tfromColumn: SoloTabla\n\ttoColumn: X.y\n"
-        "relationship c\n\tfromColumn: \n\ttoColumn: X.z\n"
-    )
-    _, lines = parse(spark, [("relationships", "relationships.tmdl", text)])
-    got = rows(extract.extract_relationships(lines), "tabla_origen", "columna_origen", "tabla_destino", "columna_destino")
-    assert got == [("SoloTabla", "", "X", "y"), ("Tabla Uno", "Id", "DimRuta", "IdRuta")]
+def test_measures_end_at_the_first_closing_line(observatory):
+    # An expression line never closes, so the second measure ends at its folder; the last one stays open.
+    got = rows(extract.extract_measures(observatory[1]).filter("tabla = 'Estrellas'"), "medida", "dax")
+    assert got == [("'Más brillante' =", "MINX(Estrellas, [Brillo medio])"), ("Cuenta", "COUNTROWS(Estrellas) displayFolder: (otros)")]
+    # Technical tables keep theirs.
+    assert extract.extract_measures(observatory[1]).filter("tabla != 'Estrellas'").count() == 2
 
 
-GOLDEN = [
-    ("table", "Usos.tmdl", "table Usos\n\tcolumn fecha\n\t\tdataType: dateTime\n\tcolumn RUTA\n\t\tdataType: string\n"
-     "\tcolumn USOSPAGOS\n\t\tdataType: int64\n\tmeasure TotalUsos\n\t\texpression: = SUM(Usos[USOSPAGOS]\n\t\t)\n"),
-    ("table", "Rutas.tmdl", "table Rutas\n\tcolumn RUTA\n\t\tdataType: string\n\tcolumn TIPO_SERVICIO\n\t\tdataType: string\n"),
-    ("table", "DateTableTemplate_abcd.tmdl", "table DateTableTemplate_abcd\n\tcolumn Date\n\t\tdataType: dateTime\n"),
-    ("relationships", "relationships.tmdl", "relationship r1\n\tfromColumn: Usos.RUTA\n\ttoColumn: Rutas.RUTA\n"
-     "relationship r2\n\tfromColumn: Usos.fecha\n\ttoColumn: LocalDateTable_1.Date\n"),
-]
+def test_edges_pair_the_last_reference_with_the_next(observatory):
+    edges = catalog.classify_relationships(extract.extract_relationships(observatory[1]))
+    assert rows(edges, "tabla_origen", "columna_origen", "tabla_destino", "columna_destino", "tipo_relacion") == [
+        ("Cúpula", "", "Mi.Sitio", "Id", "negocio"),
+        ("Noches", "Estrella vista", "Estrellas", "Nombre", "negocio"),
+        ("Noches", "Fecha", "LocalDateTable_9f", "Date", "tecnica"),
+    ]
 
 
-def test_golden_model_snapshot(spark):
-    f, lines = parse(spark, GOLDEN)
-    assert rows(extract.extract_tables(f), "tabla") == [("Rutas",), ("Usos",)]
-    assert extract.extract_columns(lines).count() == 5
-    assert rows(extract.extract_measures(lines), "medida", "dax") == [("TotalUsos", "SUM(Usos[USOSPAGOS] )")]
-    edges = catalog.classify_relationships(extract.extract_relationships(lines))
-    assert rows(edges, "tabla_destino", "tipo_relacion") == [("LocalDateTable_1", "tecnica"), ("Rutas", "negocio")]
-    classes = catalog.classify_tables(extract.extract_tables(f))
-    assert rows(classes, "tabla", "tipo") == [("Rutas", "DIMENSION"), ("Usos", "HECHO")]
-    cols = catalog.classify_columns(extract.extract_columns(lines), classes)
-    assert cols.count() == 5 and cols.filter("tipo_tabla is null").count() == 0
+def test_classes_reach_the_columns(observatory):
+    files, lines = observatory
+    classes = catalog.classify_tables(extract.extract_tables(files))
+    assert rows(classes, "tabla", "tipo") == [("Estrellas", "OTRO")]
+    assert rows(catalog.classify_columns(extract.extract_columns(lines), classes), "tipo_tabla") == [("OTRO",)] * 2

@@ -24,7 +24,7 @@ def one(spark, col, value, dtype="string"):
 
 @pytest.mark.parametrize(
     "raw, expected",
-    [("Año Día", "a_o_d_a"), ("'01 UsosEMV'", "01_usosemv"), ("%", ""), ("IdRuta", "idruta"), ("Código", "c_digo"), (None, None)],
+    [("Peso (kg)", "peso_kg"), ("'3 Lotes'", "3_lotes"), ("¿?", ""), ("FechaVuelo", "fechavuelo"), ("Ración Día", "raci_n_d_a"), (None, None)],
 )
 def test_normalize_identifier(spark, raw, expected):
     assert one(spark, normalize_identifier, raw) == expected
@@ -47,8 +47,8 @@ def test_strip_and_collapse_use_unicode_white_space(spark):
 @pytest.mark.parametrize(
     "raw, expected",
     [
-        ("== SUM(Ventas[Monto]) changedProperty: x", "SUM(Ventas[Monto])"),
-        ("= SUM ( Ventas[Monto] ) formatString: #,0", "SUM ( Ventas[Monto] )"),
+        ("=  = MAX(Colmenas[Miel]) changedProperty = Name", "MAX(Colmenas[Miel])"),
+        ("\"sin dataType\" & [Peso]", '"sin'),
         ("x annotation y column z", "x"),
         ("= =  ", ""),
     ],
@@ -60,10 +60,10 @@ def test_clean_dax(spark, raw, expected):
 @pytest.mark.parametrize(
     "ref, table, column",
     [
-        ("'Tabla Uno'[Id]", "Tabla Uno", "Id"),
-        ("DimRuta.IdRuta", "DimRuta", "IdRuta"),
-        ("SoloTabla", "SoloTabla", ""),
-        ("'A B'", "'A B'", ""),
+        ("'Colmena Norte' [ 'Miel kg' ]", "Colmena Norte", "Miel kg"),
+        ("Apiario.Zona", "Apiario", "Zona"),
+        ("Floración", "Floración", ""),
+        ("'Sin Punto'", "'Sin Punto'", ""),
         ("T.'a.b'", "T.'a", "b'"),
         ("T..[c]", "T", "c"),
         ("", "", ""),
@@ -76,17 +76,17 @@ def test_split_reference(spark, ref, table, column):
 
 @pytest.mark.parametrize(
     "name, expected",
-    [("Usos Operativos", "HECHO"), ("TablaCalendario", "DIMENSION"), ("CatalogoGeneral", "OTRO"),
-     ("Clientes", "HECHO"), ("ACTCDE", "DIMENSION"), ("actcde", "OTRO")],
+    [("Flota de Barcos", "HECHO"), ("Fecha de Poda", "DIMENSION"), ("Colmenas", "OTRO"),
+     ("Miel y Nieve", "HECHO"), ("ACTCDE", "DIMENSION"), ("actcde", "OTRO")],
 )
 def test_table_class(spark, name, expected):
     assert one(spark, table_class, name) == expected
 
 
 def test_table_class_keywords_are_parameters(spark):
-    custom = lambda c: table_class(c, fact_keywords=("venta",), dimension_keywords=("cliente",), overrides={})
-    assert one(spark, custom, "Ventas") == "HECHO"
-    assert one(spark, custom, "Clientes") == "DIMENSION"
+    custom = lambda c: table_class(c, fact_keywords=("cosecha",), dimension_keywords=("parcela",), overrides={})
+    assert one(spark, custom, "Cosechas") == "HECHO"
+    assert one(spark, custom, "Parcelas Viejas") == "DIMENSION"
 
 
 @pytest.mark.parametrize(
