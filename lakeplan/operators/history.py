@@ -44,15 +44,6 @@ def append_only(target: DataFrame, batch: DataFrame, keys: Sequence[str], order:
     return first.join(target.select(*keys).distinct(), on=list(keys), how="left_anti").select(*batch.columns)
 
 
-def upsert_latest(current: DataFrame, changes: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """Next version of a type 1 table: the latest row per key of current and changes.
-
-    A replayed row or an older correction never replaces a newer one,
-    whatever order the changes arrive in.
-    """
-    return latest_per_key(current.unionByName(changes.select(*current.columns)), keys, order)
-
-
 def scd2(
     changes: DataFrame,
     keys: Sequence[str],

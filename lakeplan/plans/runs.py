@@ -77,7 +77,7 @@ def catalog_counts(corpus: Corpus) -> DataFrame:
 
 def model_status(spark: SparkSession, root: str) -> DataFrame:
     """Per listed model: catalogued or why not, and how much was extracted."""
-    corpus = Corpus(spark, root)
+    corpus = Corpus(spark, root).parse_once()
     return runs.model_status(list_models(spark, root), read_table(spark, root, "extract_folders"), catalog_counts(corpus))
 
 
@@ -151,9 +151,10 @@ def incremental_catalog_refresh(
     folders = read_table(spark, root, "extract_folders")
     decomposed = folders.filter("has_tables_dir").select(*MODEL_KEY)
     todo = plan.filter(F.col("reprocessed")).select(*MODEL_KEY).join(decomposed, on=MODEL_KEY, how="left_semi")
-    corpus = Corpus(spark, root).parse_once()
-    sheets = {name.lower(): df.join(todo, on=MODEL_KEY, how="left_semi") for name, df in corpus.sheets().items()}
-    write_versions(sheets, out_root, run_id)
+    # Files of unchanged models are never parsed.
+    files = read_table(spark, root, "model_files").join(todo, on=MODEL_KEY, how="left_semi")
+    sheets = Corpus(spark, root, files).parse_once().sheets()
+    write_versions({name.lower(): df for name, df in sheets.items()}, out_root, run_id)
     models = list_models(spark, root)
     state = read_table(spark, root, "extract_state")
     changes = runs.sign_decomposed(runs.detect_changes(models, state, folders), models, folders)

@@ -19,9 +19,12 @@ def _usage(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "usage_records")
 
 
-def latest_usage(spark: SparkSession, root: str) -> DataFrame:
-    """The latest corrected version of every usage record."""
-    return history.latest_per_key(_usage(spark, root), USAGE_KEY, ["cargado_en"])
+def latest_usage(spark: SparkSession, root: str, *columns: str) -> DataFrame:
+    """The latest corrected version of every usage record; only the key and ``columns`` are shuffled, if any are given."""
+    records = _usage(spark, root)
+    if columns:
+        records = records.select(*USAGE_KEY, *columns, "cargado_en")
+    return history.latest_per_key(records, USAGE_KEY, ["cargado_en"])
 
 
 def usage_latest_correction(spark: SparkSession, root: str, table_root: str | None = None) -> DataFrame:
@@ -37,7 +40,7 @@ def usage_latest_correction(spark: SparkSession, root: str, table_root: str | No
 
 def daily_route_usage(spark: SparkSession, root: str) -> DataFrame:
     """Daily paid and total boardings and revenue per route, after corrections."""
-    return usage.daily_route_usage(latest_usage(spark, root))
+    return usage.daily_route_usage(latest_usage(spark, root, "fecha", "ruta", "usos_pagos", "usos_total", "valor_recaudo"))
 
 
 def route_scd2(spark: SparkSession, root: str) -> DataFrame:
@@ -81,13 +84,13 @@ def route_version_at_usage(spark: SparkSession, root: str) -> DataFrame:
 
 def monthly_usage_by_operator(spark: SparkSession, root: str) -> DataFrame:
     """Monthly paid boardings per operator valid when each boarding happened."""
-    facts = latest_usage(spark, root).select("usage_id", "fecha", "ruta", "usos_pagos")
+    facts = latest_usage(spark, root, "fecha", "ruta", "usos_pagos").drop("cargado_en")
     return usage.monthly_by_operator(_with_route_version(spark, root, facts))
 
 
 def route_usage_by_class(spark: SparkSession, root: str) -> DataFrame:
     """Monthly paid boardings per service class valid when each boarding happened."""
-    facts = latest_usage(spark, root).select("usage_id", "fecha", "ruta", "usos_pagos")
+    facts = latest_usage(spark, root, "fecha", "ruta", "usos_pagos").drop("cargado_en")
     return usage.monthly_by_class(_with_route_version(spark, root, facts))
 
 
@@ -129,7 +132,7 @@ def late_arrival_profile(spark: SparkSession, root: str, threshold_days: int = 2
 
 def payment_mix_by_route(spark: SparkSession, root: str) -> DataFrame:
     """Share of paid boardings per payment channel on each route."""
-    return usage.payment_mix(latest_usage(spark, root))
+    return usage.payment_mix(latest_usage(spark, root, "ruta", "medio_pago", "usos_pagos"))
 
 
 def usage_anomaly_days(spark: SparkSession, root: str) -> DataFrame:
@@ -187,12 +190,11 @@ def append_usage_batch(
     records = _usage(spark, root)
     before = F.col("cargado_en") < F.lit(cutoff).cast("timestamp_ntz")
     table_root = table_root or work_dir(spark, "usage_append_only")
-    empty = spark.createDataFrame([], TABLE_SCHEMAS["usage_records"])
-    initial = history.append_only(empty, records.filter(before), USAGE_KEY, ["cargado_en"])
-    snapshots.append_batch(initial, table_root, "0")
-    target = snapshots.read_appended(spark, table_root, exclude_batch="1")
-    new_rows = history.append_only(target, records.filter(~before), USAGE_KEY, ["cargado_en"])
-    snapshots.append_batch(stage(new_rows, "usage_batch"), table_root, "1")
+    for part in (before, ~before):
+        # A table that is there already only grows, whatever it was made from.
+        batches = snapshots.appended_batches(spark, table_root)
+        target = snapshots.read_appended(spark, table_root) if batches else spark.createDataFrame([], TABLE_SCHEMAS["usage_records"])
+        snapshots.append_batch(history.append_only(target, records.filter(part), USAGE_KEY, ["cargado_en"]), table_root, str(len(batches)))
     return snapshots.read_appended(spark, table_root)
 
 
@@ -207,7 +209,7 @@ def approx_usage_quantiles(spark: SparkSession, root: str, accuracy: int = 10000
     """Approximate median, p90 and p99 of paid boardings per record on each route."""
     q = F.percentile_approx("usos_pagos", [0.5, 0.9, 0.99], accuracy)
     return (
-        latest_usage(spark, root)
+        latest_usage(spark, root, "ruta", "usos_pagos")
         .filter(F.col("usos_pagos").isNotNull())
         .groupBy(usage.route_norm().alias("ruta_norm"))
         .agg(F.count(F.lit(1)).alias("n"), q.alias("q"))

@@ -19,7 +19,7 @@ import time
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakeplan.sources.versions import committed_versions
+from lakeplan.sources.versions import committed_folders, committed_versions
 
 
 def publish_snapshot(df: DataFrame, table_root: str, version: int | None = None) -> int:
@@ -44,12 +44,14 @@ def append_batch(df: DataFrame, table_root: str, batch_id: str) -> str:
     return path
 
 
-def read_appended(spark: SparkSession, table_root: str, schema=None, exclude_batch: str | None = None) -> DataFrame:
-    """All batches of an append-only table, optionally without one batch."""
+def appended_batches(spark: SparkSession, table_root: str) -> list[str]:
+    """Ids of the complete batches of an append-only table."""
+    return committed_folders(spark, table_root, "batch")
+
+
+def read_appended(spark: SparkSession, table_root: str, schema=None) -> DataFrame:
+    """All batches of an append-only table."""
     reader = spark.read
     if schema is not None:
         reader = reader.schema(schema)
-    df = reader.option("basePath", table_root).parquet(f"{table_root.rstrip('/')}/batch=*")
-    if exclude_batch is not None:
-        df = df.filter(F.col("batch").cast("string") != F.lit(exclude_batch))
-    return df.drop("batch")
+    return reader.option("basePath", table_root).parquet(f"{table_root.rstrip('/')}/batch=*").drop("batch")

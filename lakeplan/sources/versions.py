@@ -5,12 +5,17 @@ from __future__ import annotations
 from pyspark.sql import SparkSession
 
 
-def committed_versions(spark: SparkSession, root: str) -> list[int]:
-    """Numbers of the folders ``v=<n>`` under ``root`` whose write ended well, in order.
+def committed_folders(spark: SparkSession, root: str, key: str) -> list[str]:
+    """Values of the folders ``<key>=<value>`` under ``root`` whose write ended well.
 
     Spark marks a finished write with ``_SUCCESS``, also one without rows.  No
-    folder yet means no versions; any other failure to list them is raised.
+    folder yet means no values; any other failure to list them is raised.
     """
-    marks = spark._jvm.org.apache.hadoop.fs.Path(f"{root.rstrip('/')}/v=*/_SUCCESS")
+    marks = spark._jvm.org.apache.hadoop.fs.Path(f"{root.rstrip('/')}/{key}=*/_SUCCESS")
     files = marks.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).globStatus(marks)
-    return sorted(int(f.getPath().getParent().getName().removeprefix("v=")) for f in files or [])
+    return [f.getPath().getParent().getName().removeprefix(f"{key}=") for f in files or []]
+
+
+def committed_versions(spark: SparkSession, root: str) -> list[int]:
+    """Numbers of the complete folders ``v=<n>`` under ``root``, in order."""
+    return sorted(map(int, committed_folders(spark, root, "v")))
