@@ -53,12 +53,13 @@ def mix(x: np.ndarray) -> np.ndarray:
 
 
 class RollingHash:
-    """Hashes of substrings of one byte array."""
+    """Hashes of substrings of one byte array, or of runs of 64-bit hashes."""
 
     def __init__(self, data: np.ndarray):
         up, self.down = _Powers.upto(len(data) + 1)
         self.sums = np.zeros(len(data) + 1, np.uint64)
-        np.cumsum(_BYTE_VALUES[data] * up[:-1], out=self.sums[1:])
+        values = _BYTE_VALUES[data] if data.dtype == np.uint8 else data
+        np.cumsum(values * up[:-1], out=self.sums[1:])
 
     def of(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
         raw = (self.sums[ends] - self.sums[starts]) * self.down[starts]
