@@ -93,6 +93,27 @@ def test_chain_is_cut_at_a_gap_that_is_not_worth_it(words):
     assert (0, 22) in {p[:2] for p in parts} and all(p[4] == 1 for p in parts)
 
 
+def test_links_are_aligned_like_their_words_one_by_one(words):
+    # Made-up words.  The second text of each link is an edited copy; its id also brings an unrelated text.
+    rng = np.random.default_rng(5)
+    rows, expected = [], {}
+    for link in range(40):
+        a = words(1000 + link, 200)
+        b = [w if rng.random() > 0.01 * (link % 5) else f"new{i}" for i, w in enumerate(a)]
+        same = [i for i in range(0, 190, 9) if a[i : i + 5] == b[i : i + 5]]
+        sides = [[len(" ".join([*t[:i], ""]).encode()) for i in same] for t in (a, b)]
+        texts = [(0, a, sides[0]), (1, b, sides[1]), (1, words(2000 + link, 9), sides[1])]
+        rows += [(link, 1, 0, side, own, " ".join(t).encode()) for side, t, own in texts]
+        parts = fuzzy_passages.passages(a, b, same, same)
+        expected[link] = sorted((j - i, share) for i, j, k, m, share in parts if min(j - i, m - k) >= fuzzy_passages.MIN_WORDS)
+    names = ["link", "doc_id", "source_id", "side", "own", "piece"]
+    kinds = [pa.int64(), pa.int64(), pa.int64(), pa.int32(), pa.list_(pa.int32()), pa.binary()]
+    table = pa.table([pa.array(c, t) for c, t in zip(zip(*rows, strict=True), kinds, strict=True)], names)
+    found = fuzzy_passages._aligned(1 << 20)(table).to_pylist()
+    assert not any(r["more"] for r in found)
+    assert {k: sorted((r["n_words"], r["identity"]) for r in found if r["link"] == k) for k in expected} == expected
+
+
 def test_chain_keeps_order_on_both_sides():
     x, y = np.array([0, 50, 100, 150]), np.array([10, 60, 5000, 160])
     assert fuzzy_passages.chains(x, y) == [[0, 1, 3]]
