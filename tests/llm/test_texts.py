@@ -111,6 +111,14 @@ def test_coded_keys_are_found(high):
     assert (language_model.EliasFano.encode(keys).find(asked) == place).all()
 
 
+def test_few_coded_keys_share_a_high_part():
+    # So a search needs few steps, however many keys there are.
+    for n in (3000, 50_000):
+        keys = np.unique(np.random.default_rng(n).integers(0, 2**45, n))
+        parts = (keys - keys[0]) >> language_model.EliasFano.encode(keys).width
+        assert np.unique(parts, return_counts=True)[1].mean() < 4
+
+
 def test_trie_probabilities_sum_to_one(spark):
     text = "a b a b a b a c a b c c a b a b b a"
     docs = spark.createDataFrame([(0, text), (1, text), (2, None)], "doc_id long, text string")
