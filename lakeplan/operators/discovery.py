@@ -9,6 +9,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from lakeplan.session import stage
+
 #: Relative error of a distinct count by sketch.  A set of columns whose estimate is
 #: ten times as far below the number of rows is no key.
 SKETCH_ERROR = 0.02
@@ -16,6 +18,10 @@ SKETCH_ERROR = 0.02
 WITNESSES = 200
 #: Sketches computed in one pass.
 SKETCHES_AT_ONCE = 150
+#: One in so many hashes is searched for repeated values first.
+EARLY_PART = 16
+#: Hashes of repeated rows that are sent to all machines; with more of them all rows are shuffled.
+FEW_REPEATED = 1_000_000
 
 
 def _quoted(name: str) -> Column:
@@ -27,13 +33,52 @@ def comparable_columns(df: DataFrame) -> list[str]:
     return [f.name for f in df.schema if not isinstance(f.dataType, (T.FloatType, T.DoubleType, T.MapType, T.VariantType))]
 
 
+def without_repeats(table: DataFrame) -> DataFrame:
+    """The rows of a ``table``, each once.
+
+    Only hashes of rows are shuffled to find those that repeat, and whole rows only where they do.
+    """
+    columns = [_quoted(c) for c in table.columns]
+    hashed = table.withColumn("_row", F.xxhash64(*columns))
+    repeated = stage(hashed.groupBy("_row").agg(F.count(F.lit(1)).alias("_n")).filter("_n > 1").select("_row"), "repeated_rows")
+    n = repeated.count()
+    if not n:
+        return table
+    if n > FEW_REPEATED:
+        return stage(table.distinct(), "distinct_rows")
+    single = hashed.join(F.broadcast(repeated), "_row", "left_anti").select(*columns)
+    return stage(single.union(hashed.join(F.broadcast(repeated), "_row", "left_semi").select(*columns).distinct()), "distinct_rows")
+
+
 def _agreements(rows: DataFrame, columns: tuple[str, ...]) -> set[frozenset[str]]:
-    """Sets of columns on which two different rows agree that share their values of ``columns``; none if no rows do."""
+    """Sets of columns on which two different rows agree that share their values of ``columns``; none if no rows do.
+
+    Equal values have equal hashes, so only the few rows whose hash repeats are compared.
+    Most sets that are no key show it in a small part of the hashes; the others come after it.
+    """
+    hashed = rows.withColumn("_hash", F.xxhash64(*columns))
+    early = F.pmod("_hash", F.lit(EARLY_PART)) == 0
+    full = False
+    for part in (early, ~early):
+        repeated = hashed.filter(part).groupBy("_hash").agg(F.count(F.lit(1)).alias("_n")).filter("_n > 1").limit(WITNESSES)
+        repeated = [r["_hash"] for r in repeated.collect()]  # at most WITNESSES numbers
+        found = _equal_columns(hashed.filter(F.col("_hash").isin(repeated)).drop("_hash"), columns) if repeated else set()
+        if found:
+            return found
+        full |= len(repeated) == WITNESSES
+    if not full:
+        return set()
+    # All of them were different values with one hash: compare the values of all rows.
     shared = rows.groupBy(*columns).agg(F.count(F.lit(1)).alias("_n")).filter("_n > 1").drop("_n").limit(WITNESSES)
+    return _equal_columns(rows.join(F.broadcast(shared), list(columns)), columns)
+
+
+def _equal_columns(rows: DataFrame, columns: tuple[str, ...]) -> set[frozenset[str]]:
+    """For each value of ``columns`` that several rows share, the columns on which the least and the greatest of them agree."""
     row = F.struct(*rows.columns)
-    pairs = rows.join(F.broadcast(shared), list(columns)).groupBy(*columns).agg(F.min(row).alias("_least"), F.max(row).alias("_most"))
+    pairs = rows.groupBy(*columns).agg(F.min(row).alias("_least"), F.max(row).alias("_most"), F.count(F.lit(1)).alias("_n")).filter("_n > 1")
     equal = F.array(*(F.when(F.col(f"_least.{c}") == F.col(f"_most.{c}"), F.lit(c)) for c in rows.columns))
-    found = pairs.select(F.array_compact(equal).alias("equal")).distinct().collect()  # at most WITNESSES rows
+    found = pairs.select(F.array_compact(equal).alias("equal")).distinct().collect()  # about WITNESSES rows at most
     return {frozenset(r["equal"]) for r in found}
 
 

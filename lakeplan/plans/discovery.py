@@ -25,7 +25,7 @@ _REFERENCES = (
 
 
 def _distinct_rows(spark: SparkSession, root: str, names: Sequence[str]) -> dict[str, DataFrame]:
-    return {name: stage(read_whole_table(spark, root, name).distinct(), f"distinct_{name}") for name in names}
+    return {name: discovery.without_repeats(read_whole_table(spark, root, name)) for name in names}
 
 
 def discover_primary_keys(spark: SparkSession, root: str, names: Sequence[str] = TABLES, max_columns: int = 3) -> DataFrame:

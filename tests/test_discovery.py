@@ -39,6 +39,15 @@ def test_one_repeated_pair_rejects_a_key(spark):
     assert discovery.minimal_keys(near.limit(0)) == (0, [])
 
 
+def test_only_repeated_rows_are_brought_together(spark, monkeypatch):
+    once = spark.range(50).selectExpr("id", "if(id % 2 = 0, null, 'x') as texto", "id / 7 as peso")
+    assert discovery.without_repeats(once) is once
+    twice = once.union(once.filter("id < 9")).union(once.filter("id < 3"))
+    for few in (discovery.FEW_REPEATED, 2):
+        monkeypatch.setattr(discovery, "FEW_REPEATED", few)
+        assert sorted(map(str, discovery.without_repeats(twice).collect())) == sorted(map(str, once.collect()))
+
+
 def test_every_table_gets_its_keys(spark, sf0001):
     got = plans.discover_primary_keys(spark, sf0001)
     found = {(r["tabla"], r["columnas"]) for r in got.collect()}
