@@ -15,12 +15,16 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from lakeplan.operators.graph import connected_components, undirected
+from lakeplan.session import stage
 
-def exact_jaccard(sets: DataFrame, group: Sequence[str], threshold: float) -> DataFrame:
+
+def exact_jaccard(sets: DataFrame, group: Sequence[str], threshold: float, parts: DataFrame | None = None) -> DataFrame:
     """Pairs (a < b) of sets in the same group with Jaccard >= ``threshold``.
 
     ``sets`` has ``group + [member, element]``, one row per distinct element
-    of a set.  Returns ``group + [a, b, comunes, jaccard]``.
+    of a set.  Returns ``group + [a, b, comunes, jaccard]``.  With ``parts``
+    (``group + [member, part]``) only pairs of different parts are compared.
     """
     group = list(group)
     freq = sets.groupBy(*group, "element").agg(F.count(F.lit(1)).alias("freq"))
@@ -30,15 +34,26 @@ def exact_jaccard(sets: DataFrame, group: Sequence[str], threshold: float) -> Da
     w = Window.partitionBy(*group, "member").orderBy("freq", "element")
     prefix_len = F.col("n") - F.ceil(F.col("n") * F.lit(threshold) - F.lit(1e-9)) + 1
     prefixes = sized.withColumn("rk", F.row_number().over(w)).filter(F.col("rk") <= prefix_len)
-    pa = prefixes.select(*group, "element", F.col("member").alias("a"), F.col("n").alias("na"))
-    pb = prefixes.select(*group, "element", F.col("member").alias("b"), F.col("n").alias("nb"))
+    prefixes = prefixes.withColumn("part", F.lit(None)) if parts is None else prefixes.join(parts, on=[*group, "member"])
+    pa = prefixes.select(*group, "element", F.col("member").alias("a"), F.col("n").alias("na"), F.col("part").alias("part_a"))
+    pb = prefixes.select(*group, "element", F.col("member").alias("b"), F.col("n").alias("nb"), F.col("part").alias("part_b"))
+    if parts is None:
+        met = pa.join(pb, on=[*group, "element"])
+    else:
+        # Through the other parts that hold the element, so that members of one part never meet.
+        others = pb.select(*group, "element", "part_b").distinct()
+        met = pa.join(others, on=[*group, "element"]).filter("part_a != part_b").join(pb, on=[*group, "element", "part_b"])
     candidates = (
-        pa.join(pb, on=[*group, "element"])
-        .filter(F.col("a") < F.col("b"))
+        met.filter(F.col("a") < F.col("b"))
         .filter(F.least("na", "nb") >= F.greatest("na", "nb") * F.lit(threshold) - F.lit(1e-9))
         .select(*group, "a", "b", "na", "nb")
         .distinct()
     )
+    return _verified(candidates, sets, group, threshold)
+
+
+def _verified(candidates: DataFrame, sets: DataFrame, group: list[str], threshold: float) -> DataFrame:
+    """The candidate pairs (``group + [a, b, na, nb]``) whose exact Jaccard reaches the threshold."""
     ea = sets.select(*group, F.col("member").alias("a"), "element")
     eb = sets.select(*group, F.col("member").alias("b"), "element")
     common = (
@@ -96,6 +111,43 @@ def lsh_pairs(signatures: DataFrame, group: Sequence[str], bands: int = 32, min_
     return pairs.select(*group, "a", "b", est).filter(F.col("jaccard_aprox") >= min_estimate)
 
 
+def _near_neighbours(sets: DataFrame, group: list[str], bands: int = 4, rows: int = 2) -> DataFrame:
+    """Likely similar pairs: each set and the one before it, by size, among those that share a MinHash band.
+
+    At most ``bands`` pairs a set, however many sets are alike.
+    """
+    sigs = minhash_signatures(sets, group, bands * rows)
+    buckets = F.array(*[F.xxhash64(F.slice("sig", j * rows + 1, rows)) for j in range(bands)])
+    order = Window.partitionBy(*group, "band", "bucket").orderBy("n", "member")
+    banded = sigs.select(*group, "member", "n", F.posexplode(buckets).alias("band", "bucket"))
+    found = banded.withColumn("before", F.lag(F.struct("member", "n")).over(order)).filter("before IS NOT NULL")
+    return found.select(*group, F.col("before.member").alias("a"), F.col("member").alias("b"), F.col("before.n").alias("na"), F.col("n").alias("nb")).distinct()
+
+
+def families(sets: DataFrame, group: Sequence[str], threshold: float) -> DataFrame:
+    """Each set's family (``group + [member, familia]``): what links of Jaccard >= ``threshold`` lead to, named after its smallest member.
+
+    Equal sets are compared once.  Links of likely neighbours join most of a
+    family first, and only sets that are still in different families are
+    compared after that, so a family of n sets doesn't cost n * n comparisons.
+    """
+    group = list(group)
+    key = [*group, "member"]
+    sets = stage(sets, "sets")
+    prints = sets.groupBy(*key).agg(F.count(F.lit(1)).alias("n"), *[F.bit_xor(F.xxhash64(F.lit(i), F.col("element"))).alias(f"f{i}") for i in range(3)])
+    alike = [*group, "n", "f0", "f1", "f2"]
+    same = stage(prints.join(prints.groupBy(*alike).agg(F.min("member").alias("same")), on=alike).select(*key, "same"), "equal_sets")
+    kinds = same.filter(F.col("member") == F.col("same")).select(*key)
+    sets = stage(sets.join(kinds, on=key, how="left_semi"), "different_sets")
+    near = _verified(_near_neighbours(sets, group), sets, group, threshold)
+    nodes = kinds.withColumnRenamed("member", "node")
+    first = connected_components(nodes, undirected(near, group), group)
+    first = stage(first.select(*group, F.col("node").alias("member"), F.col("label").alias("part")), "parts")
+    links = exact_jaccard(sets, group, threshold, first).select(*group, "a", "b")
+    last = connected_components(nodes, undirected(links.unionByName(first.select(*group, F.col("part").alias("a"), F.col("member").alias("b"))), group), group)
+    return same.join(last.select(*group, F.col("node").alias("same"), F.col("label").alias("familia")), on=[*group, "same"]).select(*key, "familia")
+
+
 def content_fingerprints(files: DataFrame, member: Sequence[str], parts: Sequence[str]) -> DataFrame:
     """An order-independent fingerprint of each member's multiset of files.
 
