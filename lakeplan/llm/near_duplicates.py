@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakeplan.llm.groups import bounds, connected, map_groups, meet_in_chunks, new_to_each_other
+from lakeplan.llm.groups import bounds, connected_rows, map_groups, meet_in_chunks, new_to_each_other
 from lakeplan.llm.textbytes import RollingHash, Slice, Words, mix, slices
 from lakeplan.operators.graph import connected_components
 from lakeplan.session import stage
@@ -80,7 +80,7 @@ def signatures(doc: np.ndarray, keys: np.ndarray, weights: np.ndarray, rows: int
 
 def _band_values(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for part in slices(batch.column(2), 4 << 20):
+        for part in slices(batch.column(2)):
             doc, keys = shingles(part)
             found = signatures(doc, keys, np.ones(len(doc)), part.rows, BANDS * BAND_ROWS).reshape(part.rows, BANDS, BAND_ROWS)
             value = np.tile(np.arange(BANDS, dtype=np.uint64), (part.rows, 1))
@@ -110,7 +110,12 @@ def _alike(sets: list[np.ndarray], similarity: float) -> np.ndarray:
         has[row[a:b], column[a:b] - first] = 1
         common += has @ has.T
     sizes = np.array(list(map(len, sets)), np.float64)
-    return common >= similarity * (sizes[:, None] + sizes - common) - 1e-6
+    # In place, as these are the largest arrays of a task.
+    least = sizes[:, None] + sizes
+    least -= common
+    least *= similarity
+    least -= 1e-6
+    return common >= least
 
 
 def _verify(similarity: float):
@@ -124,8 +129,7 @@ def _verify(similarity: float):
             sets += np.split(keys, np.searchsorted(doc, np.arange(1, part.rows)))
         root = np.arange(len(cells))
         for a, b in bounds(cells):
-            i, j = np.nonzero(_alike(sets[a:b], similarity) & new_to_each_other(side[a:b]))
-            root[a:b] = a + connected(b - a, i, j)
+            root[a:b] = a + connected_rows(_alike(sets[a:b], similarity) & new_to_each_other(side[a:b]))
         linked = np.flatnonzero(root != np.arange(len(root)))
         return pa.table({"src": content.take(linked), "dst": content.take(root[linked])}) if len(linked) else None
 

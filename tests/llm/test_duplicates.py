@@ -1,11 +1,12 @@
 from __future__ import annotations
 
+import tracemalloc
 from collections import Counter
 
 import numpy as np
 import pyarrow as pa
 
-from lakeplan.llm import fuzzy_passages, near_duplicates, repeated_passages, vector_duplicates
+from lakeplan.llm import fuzzy_passages, groups, near_duplicates, repeated_passages, vector_duplicates
 
 
 def test_removed_bytes_equal_a_direct_search(docs, no_docs, texts):
@@ -46,6 +47,28 @@ def test_repeated_footers_do_not_hide_near_duplicates(words):
     assert bands[::2] == bands[1::2]
 
 
+def test_many_near_copies_are_compared_in_little_memory(words):
+    # Made-up words: every text is the same but for its last word.
+    n, shared = 1500, " ".join(words(1, 60))
+    names = ["cell", "side", "content", "text"]
+    cell = pa.table([np.zeros(n, np.int64), np.full(n, -1), np.arange(n), [f"{shared} end{k}" for k in range(n)]], names)
+    tracemalloc.start()
+    found = near_duplicates._verify(0.8)(cell)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert found["src"].to_pylist() == list(range(1, n)) and set(found["dst"].to_pylist()) == {0}
+    # The matrix of counts and the one of limits take 12 bytes a pair.
+    assert peak < 24 * n * n
+
+
+def test_links_lead_to_the_smallest_row():
+    rng = np.random.default_rng(4)
+    for share in (0, 0.01, 0.03, 1):
+        linked = rng.random((80, 80)) < share
+        linked |= linked.T
+        assert groups.connected_rows(linked).tolist() == groups.connected(80, *np.nonzero(linked)).tolist()
+
+
 def test_signatures_estimate_probability_jaccard():
     keys = np.arange(1, 401, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15)
     doc = np.repeat([0, 1], 300)
