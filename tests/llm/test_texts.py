@@ -172,6 +172,18 @@ def test_scores_equal_a_direct_model(spark, words, monkeypatch, least):
         assert row["score"] == pytest.approx(direct(run), abs=0.001 * len(run))
 
 
+def test_pairs_with_rare_words_are_not_looked_up_to_count_longer_runs(spark, monkeypatch):
+    # Made-up words: "a b" repeats, the numbers occur once.
+    text = " ".join(f"a b {k}" for k in range(50))
+    model = language_model.train(spark.createDataFrame([(text,)], "text string"))
+    model = language_model.Model(model.levels[:2], model.contexts[:1], model.tokens, model.words)
+    asked, find = [], language_model.Level.find
+    monkeypatch.setattr(language_model.Level, "find", lambda level, keys, name: asked.append(len(keys)) or find(level, keys, name))
+    batch = pa.RecordBatch.from_arrays([pa.array([text])], ["text"])
+    assert sum(b.num_rows for b in language_model._count_longer(model, 2, 1)([batch])) == 0
+    assert asked == [53, 1]
+
+
 def test_no_training_text(spark, no_docs):
     model = language_model.train(no_docs)
     asked = spark.createDataFrame([(1, "a b"), (2, None)], "doc_id long, text string")
