@@ -94,6 +94,18 @@ def test_passage_of_phrases_from_earlier_texts_is_found(spark, words):
     assert [(r["doc_id"], r["source_id"], r["n_words"], r["identity"]) for r in found] == [(11, 10, 60, 1)]
 
 
+def test_seeds_are_shuffled_once_to_find_their_first_text(docs, monkeypatch):
+    shuffles, write = {}, fuzzy_passages.stage
+
+    def stage(df, name):
+        shuffles[name] = df._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning")
+        return write(df, name)
+
+    monkeypatch.setattr(fuzzy_passages, "stage", stage)
+    fuzzy_passages.shared_passages(docs)
+    assert shuffles["shared"] == 1 and shuffles["chains"] == 2
+
+
 def test_passages_reach_their_real_ends(spark, words, monkeypatch):
     # Made-up words.  Pairs of texts share 20 words; those of the last pair are equal but for their outer words.
     rows = []
