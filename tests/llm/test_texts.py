@@ -184,6 +184,18 @@ def test_pairs_with_rare_words_are_not_looked_up_to_count_longer_runs(spark, mon
     assert asked == [53, 1]
 
 
+def test_runs_are_looked_up_only_after_known_contexts(spark):
+    # Both "a b" and "d e" are known, but only "a b c" occurs often enough to be kept.
+    rows = spark.createDataFrame([("a b c",), ("a b c",), ("d e f",)], "text string")
+    model = language_model.train(rows, min_counts={3: 2})
+    doc, tokens = language_model._tokens(pa.array(["a b d e"]))
+    number = language_model._find_each(model.levels[0], tokens, "count")[0]
+    _, keys = language_model._longer(model, doc, number, number, 1)
+    places, _, above, _ = language_model._find_contexts(model.levels[1], model.contexts[1], keys, "share")
+    assert (places >= 0).tolist() == [True, False, True, False]
+    assert (above >= 0).tolist() == [True, False, False, False]
+
+
 def test_no_training_text(spark, no_docs):
     model = language_model.train(no_docs)
     asked = spark.createDataFrame([(1, "a b"), (2, None)], "doc_id long, text string")
