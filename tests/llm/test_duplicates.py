@@ -27,6 +27,19 @@ def test_removed_bytes_equal_a_direct_search(docs, no_docs, texts):
     assert repeated_passages.remove_repeats(no_docs).count() == 0
 
 
+def test_texts_are_shuffled_once_to_cut_them(spark, docs):
+    # Joins as on large tables, where neither side fits a broadcast.
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    try:
+        cut = repeated_passages.remove_repeats(docs)
+        cut.collect()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    plan = cut._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    assert plan.count("ReusedExchange [doc_id") == 1
+
+
 def test_near_duplicates_have_one_class(docs, no_docs):
     for chunk in (near_duplicates.CHUNK, 1):
         found = {(r["doc_id"], r["class_id"]) for r in near_duplicates.duplicate_classes(docs, chunk=chunk).collect()}
